@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import sales
-from tillsight.sources.tables import read_table
+from tillsight.operators import generate, sales
+from tillsight.plans import replication, reports
+from tillsight.plans import snapshots as snap
+from tillsight.sources.tables import read_table, table_path
 
 
 def _tx(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +101,92 @@ def approx_key_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_median_total(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_median_total(_tx(spark, folder))
+
+
+# --------------------------------------------------------------------------- snapshot store
+
+
+def given_store(folder: str) -> snap.SnapshotStore:
+    """The snapshot store kept in ``folder`` as ``sales_transactions_raw`` and ``download_log``."""
+    return snap.SnapshotStore(
+        history=table_path(folder, "sales_transactions_raw"),
+        log=table_path(folder, "download_log"),
+    )
+
+
+def next_download_id(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.next_download_id(snap.read_log(spark, given_store(folder)))
+
+
+def latest_download_id(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.latest_download_id(snap.read_log(spark, given_store(folder)))
+
+
+def read_snapshot(spark: SparkSession, folder: str, download_id: int = 2) -> DataFrame:
+    return snap.read_snapshot(spark, given_store(folder), download_id)
+
+
+def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.read_latest_snapshot(spark, given_store(folder))
+
+
+def list_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.list_snapshots(spark, given_store(folder))
+
+
+def compare_snapshots(spark: SparkSession, folder: str, first: int = 1, second: int = 2) -> DataFrame:
+    return snap.compare_snapshots(spark, given_store(folder), first, second)
+
+
+def latest_revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.revenue_and_rows_by_product(snap.read_latest_snapshot(spark, given_store(folder)))
+
+
+def latest_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.rows_by_hour(snap.read_latest_snapshot(spark, given_store(folder)))
+
+
+def stamp_snapshot(
+    spark: SparkSession, folder: str, download_id: int = 7, at: str = "2025-07-01 12:00:00.000001"
+) -> DataFrame:
+    return snap.stamp_snapshot(_tx(spark, folder), download_id, at)
+
+
+def load_or_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest logged download of the folder's store (the store has one, so nothing is written)."""
+    return snap.load_or_ingest(spark, _tx(spark, folder), given_store(folder))
+
+
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_report(spark, _tx(spark, folder), given_store(folder))
+
+
+def dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard tables without a refresh: reads the store, writes nothing."""
+    return reports.dashboard_tables(spark, given_store(folder))
+
+
+# --------------------------------------------------------------------------- replication marks
+
+
+def high_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    return replication.high_watermark(_tx(spark, folder), "datetime")
+
+
+def incremental_extract(
+    spark: SparkSession, folder: str, mark: str | None = "2025-03-01 00:00:00"
+) -> DataFrame:
+    return replication.incremental_extract(_tx(spark, folder), "datetime", mark)
+
+
+# --------------------------------------------------------------------------- generator
+
+
+def generate_transactions(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """As many generated rows as the table has, continuing its ids, from its product names."""
+    tx = _tx(spark, folder)
+    n = tx.count()
+    start_id = sales.next_transaction_id(tx).first().next_id
+    return generate.generate_transactions(
+        spark, n, start_id, generate.product_domain(tx), "2025-07-01 08:00:00", 2.0, seed
+    )
