@@ -17,6 +17,10 @@ from tillsight.sources.fs import has_data_files
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 """Zone-less times in CSV: always six fraction digits."""
 
+NULL_MARK = "\u0000"
+"""Read-side NULL marker.  The parser hands it back for an empty unquoted field, so
+NULL stays apart from a quoted empty string, which reads back as ''."""
+
 
 class SchemaMismatchError(ValueError):
     """Raised when a frame's columns do not match the target it is appended to."""
@@ -47,6 +51,7 @@ def _csv_reader(spark: SparkSession, schema: T.StructType, multi_line: bool):
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("nullValue", NULL_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
