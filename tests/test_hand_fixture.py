@@ -122,3 +122,42 @@ def test_empty_input_does_not_fail(spark):
     assert tuples(sales.key_metrics(empty)) == [(None, None, None, 0, 0)]
     assert tuples(sales.total_histogram(empty)) == []
     assert tuples(sales.monthly_revenue(empty)) == []
+
+
+def test_bin_layouts_use_round_steps():
+    from decimal import Decimal as Dec
+
+    from tillsight.functions.bins import layout_for
+
+    assert layout_for(Dec("3"), Dec("150"), 20) == layout_for(Dec("3.000"), Dec("150.000"), 20)
+    layout = layout_for(Dec("3"), Dec("150"), 20)
+    assert (layout.lo, layout.step, layout.bins) == (0, 10, 15)
+    same = layout_for(Dec("-7.5"), Dec("-7.5"), 20)
+    assert (same.step, same.lo, same.bins) == (Dec("0.5"), Dec("-7.5"), 1)
+    zero = layout_for(Dec("0"), Dec("0"), 20)
+    assert (zero.step, zero.lo, zero.bins) == (Dec("0.05"), 0, 1)
+    tiny = layout_for(Dec("0.001"), Dec("0.002"), 20)
+    assert tiny.step == Dec("0.00005") and tiny.bins == 20
+    exact_power = layout_for(Dec("0"), Dec("200"), 20)
+    assert exact_power.step == 10 and exact_power.bins == 20
+
+
+def test_histogram_counts_add_up_on_awkward_values(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.integers(min_value=-20000, max_value=20000), min_size=1, max_size=30))
+    def check(thousandths):
+        rows = [
+            ("1", 1, 1, None, "A", 1, D("3.000"), D(v).scaleb(-3), "visa", "1") for v in thousandths
+        ]
+        hist = [tuple(r) for r in sales.total_histogram(fx.transactions(spark, rows)).collect()]
+        assert sum(r[2] for r in hist) == len(thousandths)
+        assert len(hist) <= 21
+        for start, end, _ in hist:
+            assert start < end
+        values = [v / 1000 for v in thousandths]
+        assert hist[0][0] <= min(values) and max(values) <= hist[-1][1]
+
+    check()

@@ -4,91 +4,79 @@ The step is the smallest number 1, 2 or 5 times a power of ten that splits the
 span of the values into at most ``maxbins`` bins.  Edges are exact multiples of
 the step, bins are closed on the left, and the last bin also holds the maximum,
 so no boundary value slips into a neighbouring bin.
+
+The layout depends only on the minimum and the maximum, so it is worked out once
+from those two numbers with Python's exact decimal arithmetic; the per-row bin
+index is then a Spark expression over decimal literals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import decimal
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EDGE = "decimal(38,10)"
-"""Type of bin edges: wide enough for any decimal(18,3) value and steps down to 1e-5."""
+"""Type of bin edges in Spark: wide enough for any decimal(18,3) value and fine steps."""
 
 NICE_MULTIPLIERS = (1, 2, 5)
 """A step is one of these times an integer power of ten."""
 
+_EXACT = decimal.Context(prec=80)
 
-def _decimal(value: Column) -> Column:
-    return value.cast(EDGE)
 
+@dataclass(frozen=True)
+class BinLayout:
+    lo: Decimal
+    step: Decimal
+    bins: int
 
-def floor_div(numerator: Column, denominator: Column) -> Column:
-    """Exact floor of ``numerator / denominator`` for a positive denominator, as bigint."""
-    quotient = F.call_function("div", numerator, denominator)
-    inexact = (numerator % denominator) != 0
-    return F.when((numerator < 0) & inexact, quotient - 1).otherwise(quotient)
 
-
-def ceil_div(numerator: Column, denominator: Column) -> Column:
-    """Exact ceiling of ``numerator / denominator`` for a positive denominator."""
-    return -floor_div(-numerator, denominator)
+def nice_step(span: Decimal, maxbins: int) -> Decimal:
+    """Smallest 1, 2 or 5 times 10^k with ``span / step <= maxbins``, for a positive span."""
+    rough = int((_EXACT.divide(span, Decimal(maxbins))).log10(_EXACT).to_integral_value(decimal.ROUND_FLOOR))
+    for exponent in range(rough - 1, rough + 3):
+        for multiplier in NICE_MULTIPLIERS:
+            step = Decimal(multiplier).scaleb(exponent, _EXACT)
+            if span <= _EXACT.multiply(step, Decimal(maxbins)):
+                return step
+    raise ArithmeticError(f"no step found for span {span}")
 
 
-def nice_step(span: Column, maxbins: int) -> Column:
-    """Smallest 1, 2 or 5 times 10^k with ``span / step <= maxbins``, for a positive span column.
+def layout_for(minimum: Decimal, maximum: Decimal, maxbins: int) -> BinLayout:
+    """Bin layout for values between ``minimum`` and ``maximum`` (inclusive).
 
-    ``span`` should be a plain column reference: it is used once per candidate.
+    A zero span uses the magnitude of the minimum, or 1 when that is 0 too.
     """
-    rough = F.floor(F.log10(span.cast("double") / maxbins)).cast("int")
-    candidates = []
-    for shift in (-1, 0, 1, 2):
-        power = F.pow(F.lit(10.0), (rough + shift).cast("double")).cast(EDGE)
-        for multiplier in NICE_MULTIPLIERS:
-            step = _decimal(power * multiplier)
-            candidates.append(F.when(span <= step * maxbins, step))
-    return F.least(*candidates)
+    minimum, maximum = Decimal(minimum), Decimal(maximum)
+    span = _EXACT.subtract(maximum, minimum)
+    if span == 0:
+        span = abs(minimum) if minimum != 0 else Decimal(1)
+    step = nice_step(span, maxbins)
+    lo = _EXACT.multiply(_EXACT.divide(minimum, step).to_integral_value(decimal.ROUND_FLOOR), step)
+    hi = _EXACT.multiply(_EXACT.divide(maximum, step).to_integral_value(decimal.ROUND_CEILING), step)
+    if hi == lo:
+        hi = _EXACT.add(lo, step)
+    bins = int(_EXACT.divide(_EXACT.subtract(hi, lo), step))
+    return BinLayout(lo, step, bins)
 
 
-def bin_layout(stats: DataFrame, minimum: str, maximum: str, maxbins: int) -> DataFrame:
-    """One-row frame with a ``layout`` struct (lo, step, bins) for the given min and max columns.
+def _edge(value: Decimal) -> Column:
+    return F.lit(format(value, "f")).cast(EDGE)
 
-    A zero span uses the magnitude of the minimum, or 1 when that is 0 too.  The
-    layout is built in successive projections so that each quantity is computed
-    once and referenced by name.
-    """
-    staged = stats.select(
-        _decimal(F.col(minimum)).alias("mn"), _decimal(F.col(maximum)).alias("mx")
-    )
-    staged = staged.withColumn("raw_span", F.col("mx") - F.col("mn")).withColumn(
-        "span",
-        F.when(
-            F.col("raw_span") == 0,
-            F.when(F.col("mn") == 0, F.lit(1).cast(EDGE)).otherwise(F.abs(F.col("mn"))),
-        ).otherwise(F.col("raw_span")),
-    )
-    staged = staged.withColumn("step", nice_step(F.col("span"), maxbins))
-    staged = staged.withColumn("lo", _decimal(floor_div(F.col("mn"), F.col("step")) * F.col("step")))
-    staged = staged.withColumn("hi0", _decimal(ceil_div(F.col("mx"), F.col("step")) * F.col("step")))
-    staged = staged.withColumn(
-        "hi",
-        F.when(F.col("hi0") == F.col("lo"), _decimal(F.col("lo") + F.col("step"))).otherwise(
-            F.col("hi0")
-        ),
-    )
-    staged = staged.withColumn("bins", F.call_function("div", F.col("hi") - F.col("lo"), F.col("step")))
-    return staged.select(F.struct("lo", "step", "bins").alias("layout"))
-
-
-def bin_index(value: Column, layout: Column) -> Column:
+
+def bin_index(value: Column, layout: BinLayout) -> Column:
     """0-based bin of a value; the maximum falls into the last bin."""
-    lo, step, bins = layout["lo"], layout["step"], layout["bins"]
-    index = F.call_function("div", _decimal(value) - lo, step)
-    return F.least(index, bins - 1)
+    index = F.call_function("div", value.cast(EDGE) - _edge(layout.lo), _edge(layout.step))
+    return F.least(index, F.lit(layout.bins - 1).cast("bigint"))
 
 
-def bin_start(index: Column, layout: Column) -> Column:
-    return _decimal(layout["lo"] + index * layout["step"])
+def bin_start(index: Column, layout: BinLayout) -> Column:
+    return (_edge(layout.lo) + index * _edge(layout.step)).cast(EDGE)
 
 
-def bin_end(index: Column, layout: Column) -> Column:
-    return _decimal(layout["lo"] + (index + 1) * layout["step"])
+def bin_end(index: Column, layout: BinLayout) -> Column:
+    return (_edge(layout.lo) + (index + 1) * _edge(layout.step)).cast(EDGE)

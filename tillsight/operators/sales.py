@@ -33,8 +33,8 @@ from tillsight.schemas import REVENUE
 FIRST_TRANSACTION_ID = 1003333
 """Transaction numbers continue from 1,003,333 on an empty table."""
 
-DISTINCT_COUNT_RSD = 0.01
-"""Relative standard deviation of approximate distinct counts (1%, far inside 5%)."""
+SKETCH_LG_K = 14
+"""Log2 of the HLL sketch's buckets: relative standard error about 1.04 / 2**7, under 1%."""
 
 MEDIAN_ACCURACY = 10000
 """Accuracy of the approximate median: rank error at most n / 10000."""
@@ -466,18 +466,23 @@ FROM sales_transactions
 """
 
 
-def approx_key_metrics(tx: DataFrame, rsd: float = DISTINCT_COUNT_RSD) -> DataFrame:
-    """``key_metrics`` with HyperLogLog++ distinct counts, for very large tables.
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Approximate count of distinct non-NULL values from a mergeable HLL sketch.
 
-    The sums and means stay exact; the two distinct counts are sketches merged
-    across tasks, so no task ever holds the full set of ids.
+    The sketch is one compact binary buffer per group, merged across tasks (and
+    across micro-batches in a stream), so no task ever holds the set of values.
     """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_key_metrics(tx: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``key_metrics`` with sketched distinct counts, for very large tables; sums stay exact."""
     return tx.agg(
         round_money(F.sum("totalprice")).alias("total_revenue"),
         exact_mean_money("totalprice").alias("avg_transaction"),
         F.avg("quantity").cast("double").alias("avg_quantity"),
-        F.approx_count_distinct("customerid", rsd).alias("active_customers"),
-        F.approx_count_distinct("franchiseid", rsd).alias("active_franchises"),
+        approx_distinct("customerid", lg_k).alias("active_customers"),
+        approx_distinct("franchiseid", lg_k).alias("active_franchises"),
     )
 
 
@@ -495,13 +500,15 @@ def approx_median_total(tx: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataF
 def total_histogram(tx: DataFrame, maxbins: int = 20) -> DataFrame:
     """Counts of non-NULL totals in round-number bins (see ``tillsight.functions.bins``).
 
-    The bin layout comes from one scalar subquery over the minimum and maximum, so
-    the plan stays lazy; binning then runs with a partial aggregate of at most
+    One aggregate finds the minimum and maximum; the layout follows from those two
+    numbers exactly, and binning then runs as a partial aggregate with at most
     ``maxbins`` rows per task.  Empty bins are absent.
     """
     values = tx.select("totalprice").where(F.col("totalprice").isNotNull())
-    stats = values.agg(F.min("totalprice").alias("mn"), F.max("totalprice").alias("mx"))
-    layout = B.bin_layout(stats, "mn", "mx", maxbins).scalar()
+    bounds = values.agg(F.min("totalprice").alias("mn"), F.max("totalprice").alias("mx")).first()
+    if bounds.mn is None:
+        return values.sparkSession.createDataFrame([], "bin_start double, bin_end double, count bigint")
+    layout = B.layout_for(bounds.mn, bounds.mx, maxbins)
     counts = values.groupBy(B.bin_index(F.col("totalprice"), layout).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )

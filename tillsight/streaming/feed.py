@@ -34,7 +34,13 @@ def transaction_feed(
     With ``count`` only the first ``count`` ids are ever emitted; later
     micro-batches are empty, so the target holds exactly ``count`` rows.
     """
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+    partitions = max(1, min(rows_per_batch, spark.sparkContext.defaultParallelism))
+    ticks = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", rows_per_batch)
+        .option("numPartitions", partitions)
+        .load()
+    )
     if count is not None:
         ticks = ticks.where(F.col("value") < F.lit(int(count)))
     return with_transaction_fields(

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.clock import hour_of_day, month_label
 from tillsight.functions.money import exact_sum, round_money
-from tillsight.operators.sales import DISTINCT_COUNT_RSD
+from tillsight.operators.sales import SKETCH_LG_K, approx_distinct
 from tillsight.plans.replication import read_current_version, write_version
 from tillsight.schemas import REVENUE, TRANSACTION_SCHEMA
 
@@ -61,13 +61,13 @@ def running_payment_counts(stream: DataFrame) -> DataFrame:
     return stream.groupBy("paymentmethod").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_live_kpis(stream: DataFrame, rsd: float = DISTINCT_COUNT_RSD) -> DataFrame:
+def running_live_kpis(stream: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Row count, exact revenue and sketched distinct customers and stores."""
     return stream.agg(
         F.count(F.lit(1)).alias("transactions"),
         exact_sum("totalprice").alias("revenue"),
-        F.approx_count_distinct("customerid", rsd).alias("active_customers"),
-        F.approx_count_distinct("franchiseid", rsd).alias("active_franchises"),
+        approx_distinct("customerid", lg_k).alias("active_customers"),
+        approx_distinct("franchiseid", lg_k).alias("active_franchises"),
     )
 
 
