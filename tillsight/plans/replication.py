@@ -265,17 +265,33 @@ def prepare_batch(
         rows = incremental_extract(source, column, mark)
     else:
         window = source.where(F.col(column) >= ntz_literal(mark - lookback))
-        target = read_synced(spark, root, table)
-        window_keys = window.select(F.col(key).alias("_window_key")).distinct()
-        seen = (
-            target.select(F.col(key).alias("_target_key"))
-            .join(window_keys, F.col("_target_key").eqNullSafe(F.col("_window_key")), "left_semi")
-            .distinct()
-        )
-        rows = window.join(seen, F.col(key).eqNullSafe(F.col("_target_key")), "left_anti")
+        rows = _skip_loaded_keys(window, read_synced(spark, root, table), key)
     return PendingBatch(root, table, column, batch_id, rows)
 
 
+def _skip_loaded_keys(window: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Rows of ``window`` whose key is not in ``target``, NULL matching NULL.
+
+    Non-NULL keys go through an anti-join against only those target keys that
+    occur in the window (a semi-join first, so the target is scanned for one
+    column and never shuffled whole).  NULL keys, which would all meet in one
+    task, are settled by a single scalar instead: they stay only if the target
+    holds no NULL key.
+    """
+    k = F.col(key)
+    window_keys = window.where(k.isNotNull()).select(k.alias("_window_key")).distinct()
+    seen = (
+        target.where(k.isNotNull())
+        .select(k.alias("_target_key"))
+        .join(window_keys, F.col("_target_key") == F.col("_window_key"), "left_semi")
+        .distinct()
+    )
+    keyed = window.where(k.isNotNull()).join(seen, k == F.col("_target_key"), "left_anti")
+    target_has_null = target.where(k.isNull()).select(F.lit(1)).limit(1).count() > 0
+    unkeyed = window.where(k.isNull() & F.lit(not target_has_null))
+    return keyed.unionByName(unkeyed)
+
+
 def write_batch(spark: SparkSession, pending: PendingBatch) -> WrittenBatch:
     """Write a pending batch to its folder, counting rows and marks on the way.
 
