@@ -115,3 +115,23 @@ def test_any_in_order_split_equals_one_full_load(spark, tmp_path_factory, cuts):
     loaded = repl.read_synced(spark, root, "tx")
     assert sorted(int(r.transactionid) for r in loaded.collect()) == list(range(sum(cuts)))
     assert loaded.select(F.max("batch_id")).first()[0] == len(cuts)
+
+
+def test_pruned_lookback_matches_the_full_key_check(spark, tmp_path_factory):
+    rows = fx.HAND_ROWS
+    late = list(rows) + [
+        # Made-up late row: a new id whose time falls inside the window, plus a second NULL id.
+        ("2000", 4, 10, _dt.datetime(2024, 6, 2, 9, 0), "A", 1, None, None, "visa", "1"),
+        (None, 4, 10, _dt.datetime(2024, 6, 2, 10, 0), "A", 1, None, None, "visa", "1"),
+    ]
+    results = []
+    for prune in (False, True):
+        root = str(tmp_path_factory.mktemp("prune"))
+        for state in (rows[:2], rows, late):
+            repl.incremental_sync(
+                spark, fx.transactions(spark, state), root, "tx",
+                key="transactionid", lookback=_dt.timedelta(days=2), prune_batches=prune,
+            )
+        results.append(_ids(repl.read_synced(spark, root, "tx")))
+    assert results[0] == results[1]
+    assert ("2000", 3) in results[1] and results[1].count(("NULL", 2)) == 1

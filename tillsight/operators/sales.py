@@ -288,6 +288,19 @@ ORDER BY count DESC, paymentmethod ASC NULLS LAST
 """
 
 
+SOURCE_REPORT_DENOMINATOR = 3333
+"""Row count the source's own payment report divides by, whatever the table holds."""
+
+PAYMENT_SHARE_FIXED_DENOMINATOR_SQL = f"""
+WITH c AS (SELECT paymentmethod, count(*) AS n FROM sales_transactions GROUP BY paymentmethod)
+SELECT paymentmethod,
+       n::BIGINT AS count,
+       (CAST((n * 20000 + {SOURCE_REPORT_DENOMINATOR}) // (2 * {SOURCE_REPORT_DENOMINATOR}) AS DECIMAL(38,0))
+        * 0.01)::DECIMAL(5,2) AS pct
+FROM c
+ORDER BY count DESC, paymentmethod ASC NULLS LAST
+"""
+
 # --------------------------------------------------------------------------- dimensions
 
 

@@ -70,6 +70,11 @@ def payment_share(spark: SparkSession, folder: str) -> DataFrame:
     return sales.payment_share(_tx(spark, folder))
 
 
+def payment_share_fixed_denominator(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment shares against the source report's fixed row count, to reproduce its figures."""
+    return sales.payment_share(_tx(spark, folder), denominator=sales.SOURCE_REPORT_DENOMINATOR)
+
+
 def customer_activity_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     return sales.customer_activity_by_gender(
         read_table(spark, folder, "sales_customers"), _tx(spark, folder)
@@ -122,6 +127,10 @@ def latest_download_id(spark: SparkSession, folder: str) -> DataFrame:
     return snap.latest_download_id(snap.read_log(spark, given_store(folder)))
 
 
+def snapshot_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.snapshot_labels(spark, given_store(folder))
+
+
 def read_snapshot(spark: SparkSession, folder: str, download_id: int = 2) -> DataFrame:
     return snap.read_snapshot(spark, given_store(folder), download_id)
 

@@ -196,15 +196,23 @@ def synced_mark(spark: SparkSession, root: str, table: str) -> _dt.datetime | No
     return max(marks) if marks else None
 
 
-def read_synced(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+def read_synced(
+    spark: SparkSession, root: str, table: str, batch_ids: list[int] | None = None
+) -> DataFrame | None:
     """The incremental target as readers see it: logged batches only, with ``batch_id``.
 
     Only the logged batch folders are listed, so stray files of a run that never
-    committed are not read at all.  None when no batch is logged.
+    committed are not read at all.  ``batch_ids`` narrows the read to some logged
+    batches.  None when no batch is logged.
     """
-    ids = [b.batch_id for b in logged_batches(spark, root, table)]
-    if not ids:
+    logged = [b.batch_id for b in logged_batches(spark, root, table)]
+    if not logged:
         return None
+    ids = logged if batch_ids is None else [i for i in logged if i in set(batch_ids)]
+    if not ids:
+        return spark.read.option("basePath", _data_root(root, table)).parquet(
+            batch_path(root, table, logged[0])
+        ).where(F.lit(False))
     data_root = _data_root(root, table)
     paths = [batch_path(root, table, i) for i in ids]
     return spark.read.option("basePath", data_root).parquet(*paths)
@@ -244,6 +252,7 @@ def prepare_batch(
     column: str = "datetime",
     key: str | None = None,
     lookback: _dt.timedelta | None = None,
+    prune_batches: bool = False,
 ) -> PendingBatch:
     """Choose the rows of the next batch.
 
@@ -254,6 +263,11 @@ def prepare_batch(
     the target (NULL matching NULL) are skipped, which catches late rows inside the
     window.  Only the target keys that occur in the window are brought to the
     anti-join, so the target itself is never shuffled.
+
+    ``prune_batches`` restricts that key check to the logged batches whose latest
+    time reaches the window.  It is exact when a transaction's time never changes
+    (a key in the window then sits in such a batch), and it keeps each run's reads
+    proportional to the recent batches instead of the whole target.
     """
     batches = logged_batches(spark, root, table)
     batch_id = (batches[-1].batch_id if batches else 0) + 1
@@ -264,19 +278,28 @@ def prepare_batch(
     elif key is None or lookback is None:
         rows = incremental_extract(source, column, mark)
     else:
-        window = source.where(F.col(column) >= ntz_literal(mark - lookback))
-        rows = _skip_loaded_keys(window, read_synced(spark, root, table), key)
+        start = mark - lookback
+        window = source.where(F.col(column) >= ntz_literal(start))
+        ids = None
+        if prune_batches:
+            ids = [b.batch_id for b in batches if b.max_mark is not None and b.max_mark >= start]
+        whole = read_synced(spark, root, table)
+        checked = whole if ids is None else read_synced(spark, root, table, ids)
+        rows = _skip_loaded_keys(window, checked, whole, key)
     return PendingBatch(root, table, column, batch_id, rows)
 
 
-def _skip_loaded_keys(window: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Rows of ``window`` whose key is not in ``target``, NULL matching NULL.
-
-    Non-NULL keys go through an anti-join against only those target keys that
-    occur in the window (a semi-join first, so the target is scanned for one
-    column and never shuffled whole).  NULL keys, which would all meet in one
-    task, are settled by a single scalar instead: they stay only if the target
-    holds no NULL key.
+def _skip_loaded_keys(
+    window: DataFrame, target: DataFrame, whole_target: DataFrame, key: str
+) -> DataFrame:
+    """Rows of ``window`` whose key is not in the target, NULL matching NULL.
+
+    Non-NULL keys go through an anti-join against only those keys of ``target``
+    (the batches worth checking) that occur in the window: a semi-join first, so
+    the target is scanned for one column and never shuffled whole.  NULL keys,
+    which would all meet in one task, are settled by a single probe of the whole
+    target instead: they stay only if it holds no NULL key.  The probe filters on
+    ``IS NULL``, which Parquet answers from row-group statistics.
     """
     k = F.col(key)
     window_keys = window.where(k.isNotNull()).select(k.alias("_window_key")).distinct()
@@ -287,7 +310,7 @@ def _skip_loaded_keys(window: DataFrame, target: DataFrame, key: str) -> DataFra
         .distinct()
     )
     keyed = window.where(k.isNotNull()).join(seen, k == F.col("_target_key"), "left_anti")
-    target_has_null = target.where(k.isNull()).select(F.lit(1)).limit(1).count() > 0
+    target_has_null = whole_target.where(k.isNull()).select(F.lit(1)).limit(1).count() > 0
     unkeyed = window.where(k.isNull() & F.lit(not target_has_null))
     return keyed.unionByName(unkeyed)
 
@@ -339,9 +362,11 @@ def incremental_sync(
     column: str = "datetime",
     key: str | None = None,
     lookback: _dt.timedelta | None = None,
+    prune_batches: bool = False,
 ) -> SyncResult:
     """One incremental run: choose, write, then log the batch.  See ``prepare_batch``."""
-    written = write_batch(spark, prepare_batch(spark, source, root, table, column, key, lookback))
+    pending = prepare_batch(spark, source, root, table, column, key, lookback, prune_batches)
+    written = write_batch(spark, pending)
     commit_batch(spark, written)
     return SyncResult(
         written.pending.batch_id if written.rows else None,

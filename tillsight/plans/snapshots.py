@@ -191,6 +191,22 @@ def list_snapshots(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     )
 
 
+def snapshot_labels(spark: SparkSession, store: SnapshotStore) -> DataFrame:
+    """Logged downloads with the dashboard's display label ('yyyyMMdd_HHmmss'), newest first.
+
+    Read from the log alone, so listing the downloads scans no stored rows.
+    """
+    return (
+        read_log(spark, store)
+        .select(
+            "download_id",
+            "downloaded_at",
+            F.date_format("downloaded_at", "yyyyMMdd_HHmmss").alias("label"),
+        )
+        .orderBy(F.col("download_id").desc())
+    )
+
+
 def compare_snapshots(
     spark: SparkSession, store: SnapshotStore, first: int = 1, second: int = 2
 ) -> DataFrame:
@@ -269,3 +285,9 @@ STAMP_SNAPSHOT_SQL = """
 SELECT *, 7::INTEGER AS download_id, TIMESTAMP '2025-07-01 12:00:00.000001' AS downloaded_at
 FROM sales_transactions
 """
+
+SNAPSHOT_LABELS_SQL = """
+SELECT download_id, downloaded_at, strftime(downloaded_at, '%Y%m%d_%H%M%S') AS label
+FROM download_log
+ORDER BY download_id DESC
+"""
