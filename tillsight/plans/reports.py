@@ -1,8 +1,9 @@
 """The batch sales report and the dashboard's data, on one pinned download.
 
-The download id is resolved once from the store's log; every section then
-filters the history on that literal id, so each scan is pruned to the same
-partition and all sections describe the same download.  Sections are stacked as
+The download id is resolved once from the store's log and the history is
+filtered on that literal id, so the scan is pruned to that download's partition.
+The rows are read once into a compact grain of counts (``sales_grain``) from
+which every section is summed, so all sections describe the same download.  Sections are stacked as
 ``(section, key, metric, value)`` rows, with values as doubles, so one frame
 carries the whole report; the caller decides what to collect.
 """
@@ -14,9 +15,11 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions import bins
+from tillsight.functions.clock import hour_of_day, weekday_number
 from tillsight.operators import sales
 from tillsight.plans import snapshots as snap
-from tillsight.schemas import STACKED_SCHEMA
+from tillsight.schemas import REVENUE, STACKED_SCHEMA
 
 
 def stack_section(section: str, df: DataFrame, key: Column | None, metrics: list[str]) -> DataFrame:
@@ -37,33 +40,92 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out.select(*STACKED_SCHEMA.fieldNames())
 
 
+def sales_grain(rows: DataFrame) -> DataFrame:
+    """Row and id counts per (product, paymentmethod, hour, day, totalprice).
+
+    Every figure of the report and the dashboard is a sum over this grain, and its
+    size is bounded by the product, payment, hour, weekday and price domains, not
+    by the number of rows.  It is checkpointed when the session has a checkpoint
+    folder, so the download is scanned once for all sections.
+    """
+    grain = rows.groupBy(
+        "product",
+        "paymentmethod",
+        hour_of_day("datetime").alias("hour"),
+        weekday_number("datetime").alias("day"),
+        "totalprice",
+    ).agg(F.count(F.lit(1)).alias("n_rows"), F.count("transactionid").alias("n_ids"))
+    if grain.sparkSession.sparkContext.getCheckpointDir():
+        return grain.checkpoint(eager=True)
+    return grain
+
+
+def _weighted_revenue() -> Column:
+    return F.col("totalprice") * F.col("n_rows")
+
+
+def _summary(grain: DataFrame) -> DataFrame:
+    priced = F.when(F.col("totalprice").isNotNull(), F.col("n_rows"))
+    return grain.agg(
+        F.sum("n_rows").alias("transactions"),
+        F.coalesce(F.sum(_weighted_revenue()), F.lit(0)).cast(REVENUE).alias("revenue"),
+        (F.sum(_weighted_revenue()) / F.sum(priced).cast("decimal(20,0)")).cast("double").alias("mean"),
+        F.percentile(F.col("totalprice"), 0.5, F.col("n_rows")).cast("double").alias("median"),
+        F.min("totalprice").alias("min"),
+        F.max("totalprice").alias("max"),
+    )
+
+
+def _revenue_by(grain: DataFrame, key: str, top: int | None = None) -> DataFrame:
+    out = grain.groupBy(key).agg(
+        F.coalesce(F.sum(_weighted_revenue()), F.lit(0)).cast(REVENUE).alias("revenue"),
+        F.sum("n_ids").alias("transactions"),
+    ).orderBy(F.col("revenue").desc_nulls_last(), F.col(key).asc_nulls_last())
+    return out.limit(top) if top is not None else out
+
+
+def _ids_by(grain: DataFrame, key: str) -> DataFrame:
+    return grain.groupBy(key).agg(F.sum("n_ids").alias("transactions"))
+
+
+def _histogram(grain: DataFrame, maxbins: int) -> DataFrame:
+    values = grain.where(F.col("totalprice").isNotNull())
+    bounds = values.agg(F.min("totalprice").alias("mn"), F.max("totalprice").alias("mx")).first()
+    if bounds.mn is None:
+        return grain.sparkSession.createDataFrame([], "bin_start double, bin_end double, count bigint")
+    layout = bins.layout_for(bounds.mn, bounds.mx, maxbins)
+    counts = values.groupBy(bins.bin_index(F.col("totalprice"), layout).alias("bin")).agg(
+        F.sum("n_rows").alias("count")
+    )
+    return counts.select(
+        bins.bin_start(F.col("bin"), layout).cast("double").alias("bin_start"),
+        bins.bin_end(F.col("bin"), layout).cast("double").alias("bin_end"),
+        "count",
+    )
+
+
 def report_sections(rows: DataFrame, maxbins: int = 20, top: int = 10) -> DataFrame:
-    """The report's sections over one download's rows."""
-    histogram = sales.total_histogram(rows, maxbins)
+    """The report's sections over one download's rows, all from one pass over them.
+
+    Each section equals its standalone job (``operators.sales``) on the same rows.
+    """
+    grain = sales_grain(rows)
     return _union(
         [
             stack_section(
                 "summary",
-                sales.sales_summary(rows),
+                _summary(grain),
                 None,
                 ["transactions", "revenue", "mean", "median", "min", "max"],
             ),
+            stack_section("products", _revenue_by(grain, "product", top), F.col("product"), ["revenue", "transactions"]),
             stack_section(
-                "products",
-                sales.revenue_by_product(rows, top),
-                F.col("product"),
-                ["revenue", "transactions"],
+                "payments", _revenue_by(grain, "paymentmethod"), F.col("paymentmethod"), ["revenue", "transactions"]
             ),
-            stack_section(
-                "payments",
-                sales.revenue_by_payment(rows),
-                F.col("paymentmethod"),
-                ["revenue", "transactions"],
-            ),
-            stack_section("hours", sales.hourly_counts(rows), F.col("hour"), ["transactions"]),
+            stack_section("hours", _ids_by(grain, "hour"), F.col("hour"), ["transactions"]),
             stack_section(
                 "histogram",
-                histogram,
+                _histogram(grain, maxbins),
                 F.format_string("%.3f", F.col("bin_start")),
                 ["bin_end", "count"],
             ),
@@ -84,29 +146,20 @@ def sales_report(
 
 
 def dashboard_sections(rows: DataFrame) -> DataFrame:
-    """The dashboard's KPI, product, payment, hour and weekday tables over one download."""
+    """The dashboard's KPI, product, payment, hour and weekday tables over one download.
+
+    All come from one pass over the rows (see ``sales_grain``).
+    """
+    grain = sales_grain(rows)
     return _union(
         [
+            stack_section("kpis", _summary(grain), None, ["transactions", "revenue", "mean", "median"]),
+            stack_section("products", _revenue_by(grain, "product"), F.col("product"), ["revenue", "transactions"]),
             stack_section(
-                "kpis",
-                sales.sales_summary(rows),
-                None,
-                ["transactions", "revenue", "mean", "median"],
-            ),
-            stack_section(
-                "products",
-                sales.revenue_by_product(rows),
-                F.col("product"),
-                ["revenue", "transactions"],
-            ),
-            stack_section(
-                "payments",
-                sales.revenue_by_payment(rows),
-                F.col("paymentmethod"),
-                ["revenue", "transactions"],
+                "payments", _revenue_by(grain, "paymentmethod"), F.col("paymentmethod"), ["revenue", "transactions"]
             ),
-            stack_section("hours", sales.hourly_counts(rows), F.col("hour"), ["transactions"]),
-            stack_section("weekdays", sales.weekday_counts(rows), F.col("day"), ["transactions"]),
+            stack_section("hours", _ids_by(grain, "hour"), F.col("hour"), ["transactions"]),
+            stack_section("weekdays", _ids_by(grain, "day"), F.col("day"), ["transactions"]),
         ]
     )
 
