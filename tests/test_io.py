@@ -117,3 +117,22 @@ def test_jdbc_append_then_parallel_read_keeps_nulls(spark):
         )
         assert _multiset(back) == _multiset(tx)
     assert _multiset(jdbc.read_database_table(spark, options, "sales", schema=TRANSACTION_SCHEMA)) == _multiset(tx)
+
+
+def test_append_to_table_checks_columns(spark, work):
+    db = f"app_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{work}/db'")
+    catalog.replace_table(fx.customers(spark), f"{db}.c")
+    catalog.append_to_table(fx.customers(spark), f"{db}.c")
+    with pytest.raises(files.SchemaMismatchError):
+        catalog.append_to_table(fx.customers(spark).withColumn("x", F.lit(1)), f"{db}.c")
+    assert spark.table(f"{db}.c").count() == 10
+
+
+def test_money_text_is_for_display(spark):
+    from decimal import Decimal
+
+    from tillsight.functions.money import money_text
+
+    row = spark.createDataFrame([(Decimal("1234.5"),)], "v decimal(18,3)").select(money_text(F.col("v"))).first()
+    assert row[0] == "1,234.50"

@@ -135,3 +135,11 @@ def test_pruned_lookback_matches_the_full_key_check(spark, tmp_path_factory):
         results.append(_ids(repl.read_synced(spark, root, "tx")))
     assert results[0] == results[1]
     assert ("2000", 3) in results[1] and results[1].count(("NULL", 2)) == 1
+
+
+def test_recover_target_reads_only_logged_batches(spark, work):
+    tx = fx.transactions(spark)
+    tx.write.parquet(repl.batch_path(work, "tx", 4))
+    assert repl.recover_target(spark, work, "tx") is None
+    repl.incremental_sync(spark, tx.limit(2), work, "tx")
+    assert repl.recover_target(spark, work, "tx").count() == 2

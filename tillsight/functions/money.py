@@ -48,3 +48,11 @@ def exact_mean_money(col: str | Column) -> Column:
 def percent_of(count: Column, denominator: Column) -> Column:
     """``count / denominator * 100`` rounded half away from zero to ``decimal(5,2)``."""
     return rounded_quotient(count.cast("decimal(38,0)") * 100, denominator, 2).cast(PERCENT)
+
+
+def money_text(value: Column) -> Column:
+    """Money as display text with thousands separators and two decimals ('1,234.50').
+
+    For presentation only: the text cannot be summed or compared as a number.
+    """
+    return F.format_number(value, 2)

@@ -218,6 +218,17 @@ def read_synced(
     return spark.read.option("basePath", data_root).parquet(*paths)
 
 
+def recover_target(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The incremental target as it can be trusted after a crash, or None if absent.
+
+    Only logged batches count: a folder holding files but no logged batch is
+    treated as absent, so the next sync does a full first load.  Nothing is
+    deleted; stray files are simply never read, and a retry overwrites a stray
+    batch that reuses its id.
+    """
+    return read_synced(spark, root, table)
+
+
 @dataclass(frozen=True)
 class PendingBatch:
     """A batch chosen for the next incremental run, not yet written."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.schemas import same_columns
+from tillsight.sources.files import SchemaMismatchError
+
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Create or replace table ``name`` from ``df``, taking ``df``'s schema; returns the table."""
@@ -30,3 +33,18 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
     """Register the Parquet data at ``path`` as external table ``name`` (no data is copied)."""
     spark.catalog.createTable(name, path=path, source="parquet")
+
+
+def append_to_table(df: DataFrame, name: str) -> None:
+    """Append ``df`` to the existing table ``name``; reject a frame whose columns differ.
+
+    Columns are matched by name and type before anything is written, so a drifted
+    frame leaves the table unchanged.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        raise ValueError(f"no table named {name}")
+    target = spark.table(name).schema
+    if not same_columns(df.schema, target):
+        raise SchemaMismatchError(f"cannot append {df.schema.simpleString()} to {target.simpleString()}")
+    df.write.insertInto(name)
