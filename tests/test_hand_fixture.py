@@ -161,3 +161,11 @@ def test_histogram_counts_add_up_on_awkward_values(spark):
         assert hist[0][0] <= min(values) and max(values) <= hist[-1][1]
 
     check()
+
+
+def test_next_transaction_id_reads_padded_and_signed_numbers(spark):
+    base = fx.HAND_ROWS[0]
+    # Made-up ids: padded with spaces, zero-led, signed, and two that are not whole numbers.
+    ids = [" 1200 ", "0001300", "+1250", "12.5", "abc", None]
+    rows = [(i,) + base[1:] for i in ids]
+    assert tuples(sales.next_transaction_id(fx.transactions(spark, rows))) == [(1301,)]

@@ -23,7 +23,6 @@ def round_money(value: Column, scale: int = 2) -> Column:
     return F.round(value, scale).cast(MONEY if scale == 2 else f"decimal(28,{scale})")
 
 
-
 def rounded_quotient(total: Column, count: Column, scale: int = 2) -> Column:
     """``total / count`` rounded half away from zero to ``scale`` decimals, exactly.
 

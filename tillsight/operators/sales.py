@@ -566,7 +566,7 @@ TOTAL_HISTOGRAM_SQL = total_histogram_sql()
 def whole_number(text: Column) -> Column:
     """The trimmed text read as a whole number (bigint); NULL when it is not one."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
 
 
 def next_transaction_id(tx: DataFrame) -> DataFrame:
@@ -581,7 +581,7 @@ def next_transaction_id(tx: DataFrame) -> DataFrame:
 
 
 NEXT_TRANSACTION_ID_SQL = f"""
-SELECT (coalesce(max(CASE WHEN regexp_full_match(trim(transactionid), '-?[0-9]+')
+SELECT (coalesce(max(CASE WHEN regexp_full_match(trim(transactionid), '[+-]?[0-9]+')
                           THEN TRY_CAST(trim(transactionid) AS BIGINT) END),
                  {FIRST_TRANSACTION_ID - 1}) + 1)::BIGINT AS next_id
 FROM sales_transactions
