@@ -1,4 +1,4 @@
-"""Every folder job with a reference statement returns what DuckDB returns, in order."""
+"""Every folder job with a DuckDB statement returns what DuckDB returns, in order."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, data_dir, folder, name):
+def test_matches_duckdb_statement(spark, data_dir, folder, name):
     path = f"{data_dir}/{folder}"
     got = getattr(folder_jobs, name)(spark, path).collect()
     expected = duck.connect(path).execute(CASES[name]).fetchall()

@@ -414,7 +414,7 @@ def replicate(
     return spark.createDataFrame(report, REPLICATION_SCHEMA)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 
 HIGH_WATERMARK_SQL = "SELECT max(datetime) AS watermark FROM sales_transactions"
 

@@ -183,7 +183,7 @@ def dashboard_tables(
     return dashboard_sections(snap.read_latest_snapshot(spark, store))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 
 
 def _stacked_sql(download: str, sections: list[tuple[str, str, str, list[str]]]) -> str:

@@ -234,7 +234,7 @@ def compare_snapshots(
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements of the read-only jobs over a store registered as the views
 # sales_transactions_raw and download_log.
 
