@@ -136,3 +136,25 @@ def test_money_text_is_for_display(spark):
 
     row = spark.createDataFrame([(Decimal("1234.5"),)], "v decimal(18,3)").select(money_text(F.col("v"))).first()
     assert row[0] == "1,234.50"
+
+
+def test_incremental_filter_reaches_the_database_query(spark):
+    from tillsight.plans.replication import incremental_extract
+
+    options = {
+        "url": f"jdbc:derby:memory:p{uuid.uuid4().hex[:8]};create=true",
+        "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    }
+    jvm = spark.sparkContext._jvm
+    conn = jvm.java.sql.DriverManager.getConnection(options["url"])
+    conn.createStatement().execute('CREATE TABLE t ("id" BIGINT, "datetime" TIMESTAMP)')
+    conn.close()
+    rows = spark.createDataFrame(
+        [(1, fx.HAND_ROWS[0][3]), (2, fx.HAND_ROWS[5][3])], "id bigint, datetime timestamp_ntz"
+    )
+    rows.write.format("jdbc").options(**options).option("dbtable", "t").mode("append").save()
+    source = jdbc.read_database_table(spark, options, "t")
+    picked = incremental_extract(source, "datetime", "2024-06-01 00:00:00")
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(datetime), *GreaterThan(datetime," in plan
+    assert [r.id for r in picked.collect()] == [2]
