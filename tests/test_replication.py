@@ -143,3 +143,17 @@ def test_recover_target_reads_only_logged_batches(spark, work):
     assert repl.recover_target(spark, work, "tx") is None
     repl.incremental_sync(spark, tx.limit(2), work, "tx")
     assert repl.recover_target(spark, work, "tx").count() == 2
+
+
+def test_frozen_upper_bound_defers_rows_that_arrive_during_a_run(spark, work):
+    rows = fx.HAND_ROWS
+    source = fx.transactions(spark, rows[:3])
+    first = repl.incremental_sync(spark, source, work, "tx", freeze=True)
+    assert first.rows == 3
+    # Made-up live insert: a new row with a time before the others appears in the source.
+    grown = fx.transactions(spark, rows)
+    second = repl.incremental_sync(spark, grown, work, "tx", freeze=True)
+    assert second.rows == 3 and second.watermark == _dt.datetime(2024, 6, 3, 8, 0)
+    with_nulls = fx.transactions(spark, [r[:3] + (None,) + r[4:] for r in rows[:2]] + rows[2:])
+    fresh = str(work) + "/fresh"
+    assert repl.incremental_sync(spark, with_nulls, fresh, "tx", freeze=True).rows == 6

@@ -46,7 +46,7 @@ def _table_root(root: str, table: str) -> str:
 
 
 def _logged_at(spark: SparkSession) -> str:
-    return iso_text(spark.range(1).select(F.localtimestamp().alias("t")).first().t)
+    return iso_text(_dt.datetime.now())
 
 
 # --------------------------------------------------------------------------- marks
@@ -264,6 +264,7 @@ def prepare_batch(
     key: str | None = None,
     lookback: _dt.timedelta | None = None,
     prune_batches: bool = False,
+    freeze: bool = False,
 ) -> PendingBatch:
     """Choose the rows of the next batch.
 
@@ -275,6 +276,12 @@ def prepare_batch(
     window.  Only the target keys that occur in the window are brought to the
     anti-join, so the target itself is never shuffled.
 
+    ``freeze`` fixes an upper bound first: the source's current largest time, one
+    scalar query.  Rows after it wait for the next run.  This matters for a live
+    database read in parallel ranges, which are separate queries: a row inserted
+    between them could otherwise carry a time below the batch's mark and be
+    skipped for good.
+
     ``prune_batches`` restricts that key check to the logged batches whose latest
     time reaches the window.  It is exact when a transaction's time never changes
     (a key in the window then sits in such a batch), and it keeps each run's reads
@@ -284,6 +291,11 @@ def prepare_batch(
     batch_id = (batches[-1].batch_id if batches else 0) + 1
     marks = [b.max_mark for b in batches if b.max_mark is not None]
     mark = max(marks) if marks else None
+    if freeze:
+        upper = source.agg(F.max(column).alias("upper")).first().upper
+        if upper is not None:
+            bounded = F.col(column) <= ntz_literal(upper)
+            source = source.where(bounded | F.col(column).isNull() if mark is None else bounded)
     if mark is None:
         rows = source
     elif key is None or lookback is None:
@@ -374,9 +386,10 @@ def incremental_sync(
     key: str | None = None,
     lookback: _dt.timedelta | None = None,
     prune_batches: bool = False,
+    freeze: bool = False,
 ) -> SyncResult:
     """One incremental run: choose, write, then log the batch.  See ``prepare_batch``."""
-    pending = prepare_batch(spark, source, root, table, column, key, lookback, prune_batches)
+    pending = prepare_batch(spark, source, root, table, column, key, lookback, prune_batches, freeze)
     written = write_batch(spark, pending)
     commit_batch(spark, written)
     return SyncResult(

@@ -120,7 +120,7 @@ def stamp_snapshot(tx: DataFrame, download_id: int, at: _dt.datetime | str) -> D
 
 
 def _now(spark: SparkSession) -> str:
-    return iso_text(spark.range(1).select(F.localtimestamp().alias("t")).first().t)
+    return iso_text(_dt.datetime.now())
 
 
 def ingest_snapshot(
