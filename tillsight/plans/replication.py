@@ -274,7 +274,9 @@ def prepare_batch(
     rows from ``mark - lookback`` on are re-read and those whose key is already in
     the target (NULL matching NULL) are skipped, which catches late rows inside the
     window.  Only the target keys that occur in the window are brought to the
-    anti-join, so the target itself is never shuffled.
+    anti-join; the target is scanned for its key column alone, and when the
+    window's keys are few (the usual case) AQE broadcasts them, so the target is
+    not shuffled.
 
     ``freeze`` fixes an upper bound first: the source's current largest time, one
     scalar query.  Rows after it wait for the next run.  This matters for a live
@@ -295,7 +297,8 @@ def prepare_batch(
         upper = source.agg(F.max(column).alias("upper")).first().upper
         if upper is not None:
             bounded = F.col(column) <= ntz_literal(upper)
-            source = source.where(bounded | F.col(column).isNull() if mark is None else bounded)
+            keep_nulls = mark is None
+            source = source.where((bounded | F.col(column).isNull()) if keep_nulls else bounded)
     if mark is None:
         rows = source
     elif key is None or lookback is None:
@@ -319,7 +322,8 @@ def _skip_loaded_keys(
 
     Non-NULL keys go through an anti-join against only those keys of ``target``
     (the batches worth checking) that occur in the window: a semi-join first, so
-    the target is scanned for one column and never shuffled whole.  NULL keys,
+    the target is scanned for one column and only its matching keys travel on.
+    NULL keys,
     which would all meet in one task, are settled by a single probe of the whole
     target instead: they stay only if it holds no NULL key.  The probe filters on
     ``IS NULL``, which Parquet answers from row-group statistics.
@@ -409,12 +413,15 @@ def replicate(
     full: tuple[str, ...] | list[str],
     incremental: dict[str, str],
     database: str | None = None,
+    freeze: bool = False,
 ) -> DataFrame:
     """Replicate every table under its policy; one (table, mode, rows, watermark) row each.
 
     ``full`` names the tables replaced wholesale, ``incremental`` maps tables loaded
     incrementally to their time column.  With ``database`` each fully refreshed
-    table is also published as ``database.table`` in the catalog.
+    table is also published as ``database.table`` in the catalog.  ``freeze`` bounds
+    each incremental extract by the source's largest time taken first (see
+    ``prepare_batch``), for live database sources.
     """
     report: list[tuple] = []
     for table in full:
@@ -422,7 +429,7 @@ def replicate(
         _, rows = full_refresh(spark, sources[table], root, table, name)
         report.append((table, "full", rows, None))
     for table, column in incremental.items():
-        result = incremental_sync(spark, sources[table], root, table, column)
+        result = incremental_sync(spark, sources[table], root, table, column, freeze=freeze)
         report.append((table, "incremental", result.rows, result.watermark))
     return spark.createDataFrame(report, REPLICATION_SCHEMA)
 
