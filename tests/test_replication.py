@@ -157,3 +157,21 @@ def test_frozen_upper_bound_defers_rows_that_arrive_during_a_run(spark, work):
     with_nulls = fx.transactions(spark, [r[:3] + (None,) + r[4:] for r in rows[:2]] + rows[2:])
     fresh = str(work) + "/fresh"
     assert repl.incremental_sync(spark, with_nulls, fresh, "tx", freeze=True).rows == 6
+
+
+def test_parallel_replication_gives_the_same_report(spark, tmp_path_factory):
+    sources = {
+        "sales_customers": fx.customers(spark),
+        "sales_franchises": fx.franchises(spark),
+        "media_customer_reviews": fx.reviews(spark),
+        "sales_transactions": fx.transactions(spark),
+    }
+    full = ["sales_customers", "sales_franchises", "media_customer_reviews"]
+    reports = []
+    for parallel in (1, 3):
+        root = str(tmp_path_factory.mktemp("parallel"))
+        out = repl.replicate(spark, sources, root, full, {"sales_transactions": "datetime"}, parallel=parallel)
+        reports.append(sorted(tuple(r) for r in out.collect()))
+        for table in full:
+            assert repl.read_current_version(spark, root, table).count() == sources[table].count()
+    assert reports[0] == reports[1]

@@ -20,6 +20,7 @@ read once per run.  One writer per table is assumed.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -414,6 +415,7 @@ def replicate(
     incremental: dict[str, str],
     database: str | None = None,
     freeze: bool = False,
+    parallel: int = 1,
 ) -> DataFrame:
     """Replicate every table under its policy; one (table, mode, rows, watermark) row each.
 
@@ -421,13 +423,22 @@ def replicate(
     incrementally to their time column.  With ``database`` each fully refreshed
     table is also published as ``database.table`` in the catalog.  ``freeze`` bounds
     each incremental extract by the source's largest time taken first (see
-    ``prepare_batch``), for live database sources.
+    ``prepare_batch``), for live database sources.  ``parallel`` above 1 submits up to
+    that many full refreshes at once as concurrent Spark jobs, so small tables do
+    not leave a large cluster idle one after another; each table still has a
+    single writer.
     """
-    report: list[tuple] = []
-    for table in full:
+
+    def refresh(table: str) -> tuple:
         name = f"{database}.{table}" if database else None
         _, rows = full_refresh(spark, sources[table], root, table, name)
-        report.append((table, "full", rows, None))
+        return (table, "full", rows, None)
+
+    if parallel > 1:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            report = list(pool.map(refresh, full))
+    else:
+        report = [refresh(table) for table in full]
     for table, column in incremental.items():
         result = incremental_sync(spark, sources[table], root, table, column, freeze=freeze)
         report.append((table, "incremental", result.rows, result.watermark))
