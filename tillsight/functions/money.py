@@ -44,9 +44,14 @@ def exact_mean_money(col: str | Column) -> Column:
     return rounded_quotient(F.sum(c), F.count(c), 2)
 
 
-def percent_of(count: Column, denominator: Column) -> Column:
-    """``count / denominator * 100`` rounded half away from zero to ``decimal(5,2)``."""
-    return rounded_quotient(count.cast("decimal(38,0)") * 100, denominator, 2).cast(PERCENT)
+def percent_of(count: Column, denominator: Column, precision: int = 5) -> Column:
+    """``count / denominator * 100`` rounded half away from zero to two decimals.
+
+    The default ``decimal(5,2)`` holds shares of a real total (at most 100.00); a
+    fixed denominator smaller than the table needs a wider ``precision``.
+    """
+    share = rounded_quotient(count.cast("decimal(38,0)") * 100, denominator, 2)
+    return share.cast(PERCENT if precision == 5 else f"decimal({precision},2)")
 
 
 def money_text(value: Column) -> Column:

@@ -264,7 +264,8 @@ def payment_share(tx: DataFrame, denominator: int | None = None) -> DataFrame:
 
     ``pct`` is ``count / denominator * 100`` rounded exactly to two decimals.  The
     default denominator is the table's row count, taken from the grouped counts so
-    the table is scanned once.
+    the table is scanned once; ``pct`` is then ``decimal(5,2)``.  A fixed
+    denominator can be exceeded by the table, so its ``pct`` is ``decimal(28,2)``.
     """
     counts = tx.groupBy("paymentmethod").agg(F.count(F.lit(1)).alias("count"))
     total = (
@@ -272,7 +273,8 @@ def payment_share(tx: DataFrame, denominator: int | None = None) -> DataFrame:
         if denominator is None
         else F.lit(int(denominator)).cast("bigint")
     )
-    return counts.withColumn("pct", percent_of(F.col("count"), total)).orderBy(
+    precision = 5 if denominator is None else 28
+    return counts.withColumn("pct", percent_of(F.col("count"), total, precision)).orderBy(
         _desc("count"), _asc("paymentmethod")
     )
 
@@ -296,7 +298,7 @@ WITH c AS (SELECT paymentmethod, count(*) AS n FROM sales_transactions GROUP BY
 SELECT paymentmethod,
        n::BIGINT AS count,
        (CAST((n * 20000 + {SOURCE_REPORT_DENOMINATOR}) // (2 * {SOURCE_REPORT_DENOMINATOR}) AS DECIMAL(38,0))
-        * 0.01)::DECIMAL(5,2) AS pct
+        * 0.01)::DECIMAL(28,2) AS pct
 FROM c
 ORDER BY count DESC, paymentmethod ASC NULLS LAST
 """
