@@ -36,14 +36,6 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(p)]
-
-
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself during this run."""
     fs, p = _fs_and_path(spark, path)
