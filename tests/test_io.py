@@ -82,7 +82,7 @@ def test_load_manifest_reports_only_the_new_files(spark, work):
     assert sum(r.rows for r in manifest) == 6 and not old & {r.file for r in manifest}
     import os
     for r in manifest:
-        assert os.path.getsize(r.file.replace("file:", "", 1)) == r.bytes
+        assert r.file.startswith("/") and os.path.getsize(r.file) == r.bytes
 
 
 def test_catalog_replace_create_and_list(spark, work):

@@ -130,7 +130,8 @@ def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def file_listing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """(file, rows, bytes) of every data file under ``path``, computed now.
 
-    Rows are counted from the files' own metadata columns.  The result is
+    Rows are counted from the files' own metadata columns.  Local files are named
+    by their plain path, files on other stores by their full URI.  The result is
     checkpointed, so it records the folder as it is at this moment and later
     writes do not change it.
     """
@@ -141,7 +142,7 @@ def file_listing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         spark.read.format(fmt)
         .load(path)
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?(?=/)", "").alias("file"),
             F.col("_metadata.file_size").alias("bytes"),
         )
         .groupBy("file", "bytes")
