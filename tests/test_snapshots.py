@@ -91,3 +91,15 @@ def test_dashboard_refresh_logs_before_reading(spark, work):
     assert kpis["transactions"] == 6.0 and snap.logged_ids(spark, store) == [1, 2]
     sections = {r.section for r in stacked.select("section").distinct().collect()}
     assert sections == {"kpis", "products", "payments", "hours", "weekdays"}
+
+
+def test_reports_on_empty_input_do_not_fail(spark, work):
+    store = snap.SnapshotStore.at(work)
+    empty = fx.transactions(spark, [])
+    board = {(r.section, r.metric): r.value for r in reports.dashboard_tables(spark, store).collect()}
+    assert board[("kpis", "transactions")] == 0.0 and board[("kpis", "mean")] is None
+    report = reports.sales_report(spark, empty, store, at="2024-06-01 00:00:00").collect()
+    summary = {r.metric: r.value for r in report if r.section == "summary"}
+    assert summary["transactions"] == 0.0 and summary["revenue"] == 0.0 and summary["median"] is None
+    assert not [r for r in report if r.section == "histogram"]
+    assert snap.logged_ids(spark, store) == [1]

@@ -67,7 +67,7 @@ def _weighted_revenue() -> Column:
 def _summary(grain: DataFrame) -> DataFrame:
     priced = F.when(F.col("totalprice").isNotNull(), F.col("n_rows"))
     return grain.agg(
-        F.sum("n_rows").alias("transactions"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("transactions"),
         F.coalesce(F.sum(_weighted_revenue()), F.lit(0)).cast(REVENUE).alias("revenue"),
         (F.sum(_weighted_revenue()) / F.sum(priced).cast("decimal(20,0)")).cast("double").alias("mean"),
         F.percentile(F.col("totalprice"), 0.5, F.col("n_rows")).cast("double").alias("median"),
