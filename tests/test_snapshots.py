@@ -103,3 +103,17 @@ def test_reports_on_empty_input_do_not_fail(spark, work):
     assert summary["transactions"] == 0.0 and summary["revenue"] == 0.0 and summary["median"] is None
     assert not [r for r in report if r.section == "histogram"]
     assert snap.logged_ids(spark, store) == [1]
+
+
+def test_the_given_stores_unlogged_download_stays_invisible(spark, data_dir):
+    from tillsight.plans import folder_jobs
+
+    folder = f"{data_dir}/sf0.01"
+    store = folder_jobs.given_store(folder)
+    stored = {r.download_id for r in snap.read_history(spark, store).select("download_id").distinct().collect()}
+    assert 6 in stored and 6 not in snap.logged_ids(spark, store)
+    assert folder_jobs.read_snapshot(spark, folder, 6).count() == 0
+    assert folder_jobs.compare_snapshots(spark, folder, 1, 6).count() == 0
+    assert 6 not in {r.download_id for r in folder_jobs.list_snapshots(spark, folder).collect()}
+    assert {r.download_id for r in folder_jobs.read_latest_snapshot(spark, folder).select("download_id").distinct().collect()} == {5}
+    assert folder_jobs.next_download_id(spark, folder).first().next_id == 6
