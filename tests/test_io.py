@@ -158,3 +158,22 @@ def test_incremental_filter_reaches_the_database_query(spark):
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [*IsNotNull(datetime), *GreaterThan(datetime," in plan
     assert [r.id for r in picked.collect()] == [2]
+
+
+def test_a_retried_task_is_published_once(spark):
+    options = {
+        "url": f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true",
+        "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    }
+    jvm = spark.sparkContext._jvm
+    conn = jvm.java.sql.DriverManager.getConnection(options["url"])
+    stmt = conn.createStatement()
+    stmt.execute('CREATE TABLE t ("id" BIGINT, "name" CLOB)')
+    stmt.execute('CREATE TABLE s ("id" BIGINT, "name" CLOB, "load_task" INTEGER, "load_attempt" INTEGER)')
+    # Made-up staging rows: task 0 committed twice (attempts 0 and 1), task 1 once (attempt 2).
+    for row in ("(1, 'a', 0, 0)", "(1, 'a', 0, 0)", "(1, 'a', 0, 1)", "(1, 'a', 0, 1)", "(2, 'b', 1, 2)"):
+        stmt.execute(f"INSERT INTO s VALUES {row}")
+    conn.close()
+    jdbc.publish_staged(spark, options, "t", "s", ["id", "name"])
+    back = jdbc.read_database_table(spark, options, "t")
+    assert sorted((r[0], r[1]) for r in back.collect()) == [(1, "a"), (1, "a"), (2, "b")]
