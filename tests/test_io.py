@@ -177,3 +177,21 @@ def test_a_retried_task_is_published_once(spark):
     jdbc.publish_staged(spark, options, "t", "s", ["id", "name"])
     back = jdbc.read_database_table(spark, options, "t")
     assert sorted((r[0], r[1]) for r in back.collect()) == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_marks_and_bounds_of_a_database_table(spark):
+    from tillsight.plans.replication import high_watermark
+
+    options = {
+        "url": f"jdbc:derby:memory:w{uuid.uuid4().hex[:8]};create=true",
+        "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    }
+    jvm = spark.sparkContext._jvm
+    conn = jvm.java.sql.DriverManager.getConnection(options["url"])
+    conn.createStatement().execute('CREATE TABLE t ("id" BIGINT, "datetime" TIMESTAMP)')
+    conn.close()
+    rows = spark.createDataFrame([(1, fx.HAND_ROWS[0][3]), (2, fx.HAND_ROWS[5][3])], "id bigint, datetime timestamp_ntz")
+    rows.write.format("jdbc").options(**options).option("dbtable", "t").mode("append").save()
+    mark = high_watermark(jdbc.read_database_table(spark, options, "t"))
+    assert mark.first().watermark == fx.HAND_ROWS[5][3]
+    assert jdbc.column_bounds(spark, options, "t", "id") == (1, 2)
