@@ -49,7 +49,8 @@ def test_latest_download_filter_reaches_the_scan(spark, data_dir):
 def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     from tillsight import cli
 
-    assert "top_products" in cli.job_names() and "given_store" not in cli.job_names()
+    names = cli.job_names()
+    assert "top_products" in names and "given_store" not in names and "_tx" not in names
     out = str(tmp_path / "top")
     assert cli.main(["top_products", f"{data_dir}/sf0.001", out]) == 0
     assert spark.read.parquet(out).count() == 10

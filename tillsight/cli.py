@@ -24,6 +24,7 @@ def job_names() -> list[str]:
         name
         for name, fn in inspect.getmembers(folder_jobs, inspect.isfunction)
         if fn.__module__ == folder_jobs.__name__
+        and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     )
 
