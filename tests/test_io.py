@@ -195,3 +195,18 @@ def test_marks_and_bounds_of_a_database_table(spark):
     mark = high_watermark(jdbc.read_database_table(spark, options, "t"))
     assert mark.first().watermark == fx.HAND_ROWS[5][3]
     assert jdbc.column_bounds(spark, options, "t", "id") == (1, 2)
+
+
+def test_the_attempt_udf_needs_no_package_on_the_executors(spark, tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    payload = cloudpickle.dumps(jdbc.attempt_numbers_udf().func)
+    env = {"PATH": "/usr/bin:/bin", "PYTHONNOUSERSITE": "1"}
+    code = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); print('ok')"
+    done = subprocess.run(
+        [sys.executable, "-c", code], input=payload, capture_output=True, cwd=str(tmp_path), env=env, timeout=120
+    )
+    assert done.returncode == 0 and done.stdout.strip() == b"ok", done.stderr.decode()[-500:]
