@@ -13,6 +13,9 @@ JOBS = [
     "reviews_by_franchise", "customers_by_country", "key_metrics", "approx_key_metrics",
     "approx_median_total", "list_snapshots", "compare_snapshots", "latest_revenue_by_product",
     "latest_hourly_counts", "sales_report", "dashboard_tables", "generate_transactions",
+    "snapshot_labels", "payment_share_fixed_denominator", "read_snapshot", "read_latest_snapshot",
+    "stamp_snapshot", "load_or_ingest", "high_watermark", "incremental_extract", "next_download_id",
+    "latest_download_id",
 ]
 
 
@@ -27,6 +30,12 @@ def test_jobs_stay_on_the_jvm(spark, data_dir, name):
         assert python_node not in plan
 
 
+def test_every_folder_job_is_checked():
+    from tillsight import cli
+
+    assert set(cli.job_names()) == set(JOBS)
+
+
 def test_top_products_is_a_top_k(spark, data_dir):
     assert "TakeOrderedAndProject" in _plan(folder_jobs.top_products(spark, f"{data_dir}/sf0.001"))
 
