@@ -45,11 +45,21 @@ def weekday_number(col: str | Column) -> Column:
     return F.weekday(col) + 1
 
 
+WEEKDAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+"""Short English day names, Monday first."""
+
+
 def weekday_name(col: str | Column) -> Column:
-    """Short English day name ('Mon' to 'Sun')."""
+    """Short English day name ('Mon' to 'Sun') of a timestamp."""
     return F.dayname(col)
 
 
+def weekday_label(day: Column) -> Column:
+    """Short day name of a day number, 1 for Monday to 7 for Sunday; NULL stays NULL."""
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return F.when(day.isNotNull(), F.element_at(names, day.cast("int")))
+
+
 def parse_text_datetimes(df: DataFrame, column: str = "datetime") -> DataFrame:
     """Turn an ISO text timestamp column into ``timestamp_ntz``; pass a timestamp through.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions import bins as B
-from tillsight.functions.clock import hour_of_day, month_label, weekday_name, weekday_number
+from tillsight.functions.clock import hour_of_day, month_label, weekday_label, weekday_number
 from tillsight.functions.money import exact_mean_money, exact_sum, percent_of, round_money
 from tillsight.schemas import REVENUE
 
@@ -153,14 +153,15 @@ ORDER BY hour ASC NULLS LAST
 
 
 def weekday_counts(tx: DataFrame) -> DataFrame:
-    """Rows with a non-NULL id per weekday: day 1 (Monday) to 7, with its short name."""
+    """Rows with a non-NULL id per weekday: day 1 (Monday) to 7, with its short name.
+
+    Rows are grouped on the day number alone; the name is attached to the (at most
+    eight) result rows.
+    """
     return (
-        tx.groupBy(
-            weekday_number("datetime").alias("day"),
-            weekday_name("datetime").alias("day_name"),
-        )
+        tx.groupBy(weekday_number("datetime").alias("day"))
         .agg(F.count("transactionid").alias("transactions"))
-        .select("day", "transactions", "day_name")
+        .select("day", "transactions", weekday_label(F.col("day")).alias("day_name"))
         .orderBy(_asc("day"))
     )
 
