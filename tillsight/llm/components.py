@@ -36,24 +36,32 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
-def bucket_links(members: DataFrame, near: Callable[[str, str], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bucket_links(members: DataFrame, sketches: DataFrame, near: Callable[[str, str], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links that join every two confirmed neighbours sharing a bucket, directly or through others.
 
-    ``members`` holds ``key`` (the bucket), ``id`` and what ``near`` compares.  ``near(a, b)`` is a cheap
-    condition on the fields of two structs that no true link fails; ``confirm`` keeps the true links of
-    a frame of pairs (a, b).  First each member is held against the smallest id it meets in any bucket.
-    Members that this left in different groups are then compared with everything else in their buckets,
-    so that no link between two groups is missed, while a bucket of copies never yields all its pairs.
+    ``members`` holds ``key`` (the bucket) and ``id``, ``sketches`` has one row per id with what ``near``
+    compares.  ``near(a, b)`` is a cheap condition on two structs of such a row, which true links meet;
+    ``confirm`` keeps the true links of a frame of pairs (a, b).
+
+    First each member is held against one other: the one that meets the most rows, of those it shares a
+    bucket with.  Among variants of one text that is mostly the text they stem from, which is similar to all
+    of them, though they may not be similar to each other.  Members that this left in different groups are
+    then compared with everything else in their buckets, so that no link between two groups is missed, while
+    a bucket of copies never yields all its pairs.
     """
-    hubs = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
-    shared = durable(members.join(hubs, "key"))
-    first = shared.groupBy("id").agg(F.min("low").alias("low")).where("low < id").select(F.col("low").alias("a"), F.col("id").alias("b"))
+    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = durable(members.join(sizes, "key"))
+    rank = shared.groupBy("id").agg(F.struct(F.sum("n").alias("met"), (-F.col("id")).alias("low")).alias("rank"))
+    ranked = shared.select("key", "id").join(rank, "id")
+    best = ranked.groupBy("key").agg(F.max("rank").alias("best"))
+    hub = ranked.join(best, "key").groupBy("id").agg((-F.max("best")["low"]).alias("hub")).where("hub <> id")
+    first = durable(hub.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
     firm = durable(confirm(first))
     labels = components(firm)
-    fields = F.struct(*[c for c in members.columns if c != "key"]).alias("m")
-    labelled = shared.join(labels, "id", "left").select("key", fields, F.coalesce("component", "id").alias("group"))
+    labelled = shared.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     main = labelled.groupBy("key").agg(F.min("group").alias("main"), F.max("group").alias("last")).where("main < last").drop("last")
-    split = durable(labelled.join(main, "key"))
+    split = labelled.join(main, "key").join(sketches.select("id", F.struct("*").alias("m")), "id")
+    split = durable(split.select("key", "m", "group", "main"))
     apart = split.where("group <> main").select("key", F.col("m").alias("x"), F.col("group").alias("x_group"))
     other = split.select("key", F.col("m").alias("y"), F.col("group").alias("y_group"))
     met = (F.col("x_group") != F.col("y_group")) & near("x", "y")

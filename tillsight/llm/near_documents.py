@@ -17,9 +17,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: 48 bands of 6 coordinates miss a pair of similarity 0.75 once in 10,000.
 BANDS, ROWS = 48, 6
-#: One bit of each coordinate, in 64-bit words.  Pairs of similarity 0.75 differ in 36 of 288 bits on
-#: average, with a deviation of 5.6; the limit is seven deviations above.
-SKETCH_WORDS, SKETCH_LIMIT = 5, 75
+#: Two bits of each coordinate, in 64-bit words.  Pairs of similarity 0.75 differ in 54 of 288
+#: coordinates' bits on average, with a deviation of 6.6.  At this limit one such pair in 1,000 is
+#: passed over, and of those with a similarity of 0.8 one in 4 million.
+SKETCH_WORDS, SKETCH_LIMIT = BANDS * ROWS // 32, 75
 
 _SHIFT = np.uint32(15)
 _FIRST, _SECOND = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
@@ -44,6 +45,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 _PROFILE = "id long, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
+_TWOS = np.arange(0, 64, 2, dtype=np.uint64)
 _FOLD = mixed(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -58,7 +60,7 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             least = signature(found)
             bands = mixed((least.reshape(BANDS, ROWS) * _FOLD).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            bits = np.packbits(np.concatenate([least & 1, np.zeros(SKETCH_WORDS * 64 - len(least), np.uint32)]).astype(np.uint8))
+            bits = ((least.reshape(-1, 32) & 3).astype(np.uint64) << _TWOS).sum(axis=1, dtype=np.uint64)
             low, high = mixed(found).sum(dtype=np.uint64), mixed(found ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64)
             rows.append((len(found), low.view(np.int64), high.view(np.int64), bands.view(np.int64), bits.view(np.int64)))
         n, low, high, bands, sketch = zip(*rows, strict=True)
@@ -84,8 +86,13 @@ def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
 
 
-def _few_bits_apart(x: str, y: str) -> Column:
-    return sum(F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(SKETCH_WORDS)) <= SKETCH_LIMIT
+def _alike(x: str, y: str) -> Column:
+    """Whether two sketches differ in few coordinates: a coordinate differs if one of its two bits does."""
+    differ = F.lit(0)
+    for i in range(SKETCH_WORDS):
+        bits = F.col(f"{x}.s{i}").bitwiseXOR(F.col(f"{y}.s{i}"))
+        differ += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    return differ <= SKETCH_LIMIT
 
 
 def near_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -105,7 +112,8 @@ def near_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = ["set_low", "set_high", "n_shingles"]
     sets = durable(named.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first")))
     ones = named.join(sets.select(F.col("first").alias("id"), *same), ["id", *same], "left_semi").dropDuplicates(["id"])
-    members = ones.select("id", "sketch", F.explode("bands").alias("key"))
+    members = ones.select("id", F.explode("bands").alias("key"))
+    sketches = ones.select("id", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = durable(pairs)
@@ -115,7 +123,7 @@ def near_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         both = right.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
-    groups = components(bucket_links(members, _few_bits_apart, confirm))
+    groups = components(bucket_links(members, sketches, _alike, confirm))
     heads = sets.join(groups.withColumnRenamed("id", "first"), "first", "left").select(*same, F.coalesce("component", "first").alias("head"))
     group = F.when(F.col("id").isNotNull(), F.coalesce("head", "id"))
     return profiles.join(heads, same, "left").select(
