@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.durable import durable
-from tillsight.llm.words import Words, mixed, text_slices, words_of
+from tillsight.llm.words import Words, mixed, rows_of, text_slices, words_of
 
 BUCKETS = 1 << 15
 #: At most this many labelled documents teach the target model and set k.
@@ -28,7 +28,7 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words and of all neighbouring pairs within a row, and the row of each."""
-    row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    row = rows_of(words)
     pairs = mixed(words.hashes[:-1] * _PAIR + words.hashes[1:])[row[:-1] == row[1:]] if len(row) else words.hashes
     return np.concatenate([words.hashes, pairs]) % np.uint64(BUCKETS), np.concatenate([row, row[:-1][row[:-1] == row[1:]]])
 

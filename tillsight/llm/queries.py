@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontaminate, mixing, quality, sharding
+from tillsight.llm import decontaminate, fuzzy_lines, mixing, quality, sharding, toxicity, warc
 from tillsight.llm import near_documents as near
+from tillsight.llm.durable import shared_folder
 
 #: No source is read more than twice as often as the largest one.
 MOST_REPEATS = 2.0
@@ -44,3 +47,24 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance for a corpus of good text, and whether the draw keeps it."""
     drawn = quality.resample(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return drawn.select("doc_id", "log_importance", "kept")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of ``documents`` with its group of near-equal lines, and whether it is the one kept."""
+    return fuzzy_lines.line_groups(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``pages`` as web archives, give each record its own gzip member, and read all of them back."""
+    work = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(table(spark, folder, "pages"), f"{work}/streams", date="2024-01-01T00:00:00Z")
+    records = warc.read_records(warc.normalise(spark, f"{work}/streams", f"{work}/records"))
+    page = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).cast("long")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected toxicity grade, learnt from ``labels``, and whether it is nearer to toxic than not."""
+    graded = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    scored = toxicity.with_severity(table(spark, folder, "documents"), graded)
+    return scored.select("doc_id", "severity", (F.col("severity") >= 0.5).alias("toxic"))

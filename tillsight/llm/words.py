@@ -88,10 +88,11 @@ def words_of(column: pa.Array) -> Words:
     begin, end = rows[:-1][full], rows[1:][full] - 1
     first[begin], last[end] = inside[begin], inside[end]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(_hashed(data, starts, stops), np.searchsorted(starts, rows), starts, stops, data)
+    return Words(hashes_of(data, starts, stops), np.searchsorted(starts, rows), starts, stops, data)
 
 
-def _hashed(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+def hashes_of(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs from each start to its stop; both rise."""
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         low = starts[i]
@@ -136,3 +137,17 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         whole[there] += hashes[short[there] + place] * _PLACES[place]
     out[short], keep[short] = whole, True
     return mixed(out[keep]), np.concatenate([[0], np.cumsum(keep)])[bounds]
+
+
+def distinct_pairs(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each (row, hash) once, in order."""
+    order = np.lexsort((hashes, row))
+    row, hashes = row[order], hashes[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
+    return row[new], hashes[new]
+
+
+def rows_of(words: Words) -> np.ndarray:
+    """The row of each word."""
+    return np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
