@@ -27,7 +27,7 @@ def _prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprints of lines: bit by bit, the majority among the hashes of their distinct words."""
     for batch in text_slices(batches, "line", 1 << 20):
         words = words_of(batch.column("line"))
-        row, word = distinct_pairs(rows_of(words), words.hashes)
+        row, word, _ = distinct_pairs(rows_of(words), words.hashes)
         votes = np.unpackbits(word.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int8) * 2 - 1
         sums = np.add.reduceat(votes, np.searchsorted(row, np.arange(batch.num_rows)), axis=0, dtype=np.int32)
         prints = np.packbits(sums > 0, axis=1).view(np.int64)[:, 0]

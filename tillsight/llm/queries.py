@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontaminate, fuzzy_lines, mixing, quality, sharding, toxicity, warc
+from tillsight.llm import decontaminate, fuzzy_lines, mixing, quality, sharding, suffix_tree, toxicity, warc
 from tillsight.llm import near_documents as near
 from tillsight.llm.durable import shared_folder
 
@@ -68,3 +68,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     graded = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
     scored = toxicity.with_severity(table(spark, folder, "documents"), graded)
     return scored.select("doc_id", "severity", (F.col("severity") >= 0.5).alias("toxic"))
+
+
+#: One document in five, by the checksum of its id, is held out from training.
+HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 1, false)"
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model learnt from the documents that are not held out."""
+    scores = suffix_tree.language_scores(table(spark, folder, "documents"), f"not {HELD_OUT}")
+    return scores.withColumn("held_out", F.expr(HELD_OUT))

@@ -58,7 +58,7 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _held(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(row, feature) for each distinct feature of each row."""
-    return distinct_pairs(*_features(words_of(texts)))
+    return distinct_pairs(*_features(words_of(texts)))[:2]
 
 
 def fit(texts: pa.Array, grades: np.ndarray) -> OrdinalModel:

@@ -139,13 +139,13 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(out[keep]), np.concatenate([[0], np.cumsum(keep)])[bounds]
 
 
-def distinct_pairs(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each (row, hash) once, in order."""
+def distinct_pairs(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each (row, hash) once, in order, and how often it occurs."""
     order = np.lexsort((hashes, row))
     row, hashes = row[order], hashes[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
-    return row[new], hashes[new]
+    return row[new], hashes[new], np.diff(np.append(np.flatnonzero(new), len(row)))
 
 
 def rows_of(words: Words) -> np.ndarray:
