@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import decontaminate, fuzzy_lines, mixing, quality, sharding, suffix_tree, toxicity, warc
 from tillsight.llm import near_documents as near
+from tillsight.llm import near_vectors as vectors
 from tillsight.llm.durable import shared_folder
 
 #: No source is read more than twice as often as the largest one.
@@ -78,3 +79,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model learnt from the documents that are not held out."""
     scores = suffix_tree.language_scores(table(spark, folder, "documents"), f"not {HELD_OUT}")
     return scores.withColumn("held_out", F.expr(HELD_OUT))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of ``embeddings``, one row per vector."""
+    return vectors.near_vectors(table(spark, folder, "embeddings"))
