@@ -72,6 +72,9 @@ def _member(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.nda
 def _followers(size: int, frequent: np.ndarray, shorter: np.ndarray):
     """Count the frequent words after each context of ``size`` words whose later part is in ``shorter``."""
 
+    def allowed(tokens: np.ndarray) -> np.ndarray:
+        return _member(tokens, frequent)[0] | (tokens == START)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=GATHER_BYTES // 2):
             tokens, back = _tokens(words_of(batch.column("text").filter(batch.column("training"))))
@@ -81,6 +84,8 @@ def _followers(size: int, frequent: np.ndarray, shorter: np.ndarray):
                 parent, context = context, _longer(context, tokens, n)
             if size > 1:
                 use &= _member(parent, shorter)[0]
+            # A context with a rare word is rare itself.
+            use[size:] &= allowed(tokens[: len(tokens) - size])
             parent, context, word = parent[use], context[use], tokens[use]
             stated = _member(word, frequent)[0]
             parent, context = (np.concatenate([x, x[stated]]) for x in (parent, context))
