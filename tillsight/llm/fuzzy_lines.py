@@ -7,53 +7,96 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import bucket_links, components
-from tillsight.llm.durable import durable
-from tillsight.llm.words import distinct_pairs, rows_of, text_slices, words_of
+from tillsight.llm.durable import durable, small_side
+from tillsight.llm.words import Words, distinct_pairs, mixed, rows_of, text_bytes, text_slices, words_of
 
 #: Fingerprints of 64 bits in six blocks: two that differ in at most three bits agree in three blocks.
 RADIUS = 3
 _BLOCKS = [sum(((1 << 11) - 1 if i < 4 else (1 << 10) - 1) << s for i, s in enumerate((0, 11, 22, 33, 44, 54)) if i in chosen) for chosen in combinations(range(6), 3)]
 #: Lines are alike if the edits between them are at most this share of the longer one.
 EDITS = 0.1
-#: Shorter lines (in characters, normalised) only count as repeats if they are equal.
-LEAST_CHARS = 20
+#: Lines with fewer bytes in their words only count as repeats if they are equal.
+LEAST_BYTES = 20
 
 
-def _prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of lines: bit by bit, the majority among the hashes of their distinct words."""
-    for batch in text_slices(batches, "line", 1 << 20):
-        words = words_of(batch.column("line"))
-        row, word, _ = distinct_pairs(rows_of(words), words.hashes)
+#: Bytes as they are compared: A-Z as a-z, digits as 0, other ASCII signs and all white space as spaces.
+_PLAIN = np.array([ord(c) if (c := chr(i).lower()).isalpha() or i > 127 else 48 if c.isdigit() else 10 if i == 10 else 32 for i in range(256)], np.uint8)
+_PLAIN[128:] = np.arange(128, 256)
+
+
+def _lines(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All lines of a string column, made plain; the row of each and its number in the row."""
+    data, rows = text_bytes(column)
+    data = _PLAIN[data]
+    breaks = np.flatnonzero(data == 10)
+    # A line starts at each row's start and after each break inside it.
+    starts = np.sort(np.concatenate([rows[:-1], breaks + 1]), kind="stable")
+    row = np.searchsorted(rows[:-1], starts, "right") - 1
+    extra = np.zeros(len(starts), bool)
+    extra[1:] = starts[1:] == starts[:-1]
+    inside = ~extra & (starts < rows[row + 1])
+    starts, row = starts[inside], row[inside]
+    number = np.searchsorted(breaks, starts, "left") - np.searchsorted(breaks, rows[row], "left")
+    offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, offsets, pa.py_buffer(data)]), row, number
+
+
+def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each line with words: its place, a hash of its words in order, and its SimHash: bit by bit, the majority among
+    the hashes of its distinct words."""
+    for batch in text_slices(batches, size=1 << 20):
+        lines, row, number = _lines(batch.column("text"))
+        words = words_of(lines)
+        full = np.flatnonzero(np.diff(words.bounds))
+        line, word, _ = distinct_pairs(rows_of(words), words.hashes)
+        if not len(full):
+            continue
         votes = np.unpackbits(word.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int8) * 2 - 1
-        sums = np.add.reduceat(votes, np.searchsorted(row, np.arange(batch.num_rows)), axis=0, dtype=np.int32)
-        prints = np.packbits(sums > 0, axis=1).view(np.int64)[:, 0]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(prints)], ["id", "print"])
+        sums = np.add.reduceat(votes, np.searchsorted(line, full), axis=0, dtype=np.int32)
+        columns = [
+            batch.column("doc_id").take(pa.array(row[full])),
+            pa.array(number[full].astype(np.int32)),
+            pa.array(_names(words)[full].view(np.int64)),
+            pa.array(np.packbits(sums > 0, axis=1).view(np.int64)[:, 0]),
+            pa.array(np.add.reduceat(words.stops - words.starts, words.bounds[full])),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "id", "print", "size"])
+
+
+def _names(words: Words) -> np.ndarray:
+    """A hash of each row's words in their order."""
+    place = (np.arange(len(words.hashes)) - words.bounds[rows_of(words)]).astype(np.uint64)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(words.hashes + place * np.uint64(0x9E3779B97F4A7C15)))])
+    return mixed(sums[words.bounds[1:]] - sums[words.bounds[:-1]])
 
 
-def normalised(line: Column) -> Column:
-    """Lower case, digits as 0, and everything but letters and digits as single spaces."""
-    return F.trim(F.regexp_replace(F.translate(F.lower(line), "123456789", "000000000"), r"[^\p{L}\p{N}]+", " "))
+def _spelt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct line of a slice of texts, with single spaces, under its hash."""
+    for batch in text_slices(batches):
+        lines, _, _ = _lines(batch.column("text"))
+        names, first = np.unique(_names(words_of(lines)), return_index=True)
+        spaced = pc.utf8_trim(pc.replace_substring_regex(lines.take(pa.array(first)), r"\s+", " "), " ")
+        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), spaced.cast(pa.string())], ["id", "line"])
 
 
 def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group lines that repeat, exactly or with small edits, and mark one of each group.
 
-    Returns a row per line that has letters or digits: ``doc_id``, ``line_no`` (from 0), ``group_id``
+    Returns a row per line that has words: ``doc_id``, ``line_no`` (from 0), ``group_id``
     (equal for lines of a group) and ``kept`` (true for the first line of the group, by document and line).
-    Lines are compared after ``normalised``.  Two different lines are linked if their fingerprints differ in at
+    Lines are compared without case, punctuation and the values of digits.  Two different lines are linked if their fingerprints differ in at
     most three bits and the edits between them are at most a tenth of the longer one; groups are
     all that links connect.  Null and empty texts and blank lines have no rows.  Repeated rows of documents
     keep one of their lines each.
     """
-    line = F.posexplode(F.split(F.col(text_column), "\n")).alias("line_no", "raw")
-    lines = docs.select(F.col(id_column).alias("doc_id"), line).select("doc_id", "line_no", normalised(F.col("raw")).alias("line")).where("line <> ''")
-    places = lines.select("doc_id", "line_no", F.xxhash64("line").alias("id"), F.char_length("line").alias("n"))
-    texts = lines.where(F.char_length("line") >= LEAST_CHARS).select(F.xxhash64("line").alias("id"), "line")
-    prints = durable(texts.mapInArrow(_prints, "id long, print long").distinct())
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    places = durable(texts.mapInArrow(_facts, "doc_id long, line_no int, id long, print long, size long"))
+    prints = durable(places.where(F.col("size") >= LEAST_BYTES).groupBy("id").agg(F.min("print").alias("print")))
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(b if b < 1 << 63 else b - (1 << 64)))) for i, b in enumerate(_BLOCKS)])
     members = prints.select("id", F.explode(keys).alias("key"))
 
@@ -62,8 +105,9 @@ def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = durable(pairs)
-        used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        needed = durable(texts.join(used, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
+        used = durable(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        spelt = texts.select("text").mapInArrow(_spelt, "id long, line string")
+        needed = durable(spelt.join(small_side(used, used.count()), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")))
         both = pairs.join(needed.select(F.col("id").alias("b"), F.col("line").alias("y")), "b").join(needed.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")
         most = f"cast({EDITS} * greatest(char_length(x), char_length(y)) as int)"
         return both.where(f"abs(char_length(x) - char_length(y)) <= {most} and levenshtein(x, y, {most}) >= 0").select("a", "b")
