@@ -36,6 +36,11 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def linked_ids(pairs: DataFrame) -> DataFrame:
+    """Each id that occurs in a pair (a, b), once."""
+    return pairs.select(F.col("a").alias("id")).distinct().unionByName(pairs.select(F.col("b").alias("id")).distinct()).distinct()
+
+
 def bucket_links(members: DataFrame, sketches: DataFrame, near: Callable[[str, str], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links that join every two confirmed neighbours sharing a bucket, directly or through others.
 

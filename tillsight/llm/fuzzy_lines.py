@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.components import bucket_links, components
+from tillsight.llm.components import bucket_links, components, linked_ids
 from tillsight.llm.durable import durable, small_side
 from tillsight.llm.words import Words, distinct_pairs, mixed, rows_of, text_bytes, text_slices, words_of
 
@@ -105,7 +105,7 @@ def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = durable(pairs)
-        used = durable(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        used = durable(linked_ids(pairs))
         spelt = texts.select("text").mapInArrow(_spelt, "id long, line string")
         needed = durable(spelt.join(small_side(used, used.count()), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")))
         both = pairs.join(needed.select(F.col("id").alias("b"), F.col("line").alias("y")), "b").join(needed.select(F.col("id").alias("a"), F.col("line").alias("x")), "a")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.components import bucket_links, components
+from tillsight.llm.components import bucket_links, components, linked_ids
 from tillsight.llm.durable import durable, small_side
 from tillsight.llm.words import mixed, shingles_of, text_slices, words_of
 
@@ -117,7 +117,7 @@ def near_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = durable(pairs)
-        used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        used = linked_ids(pairs)
         needed = texts.join(used, "id", "left_semi").dropDuplicates(["id"])
         right = pairs.join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         both = right.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
