@@ -60,6 +60,10 @@ def weekday_label(day: Column) -> Column:
     return F.when(day.isNotNull(), F.element_at(names, day.cast("int")))
 
 
+#: The text form of a time without a zone; dates alone and offsets are not times of day.
+TEXT_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+
+
 def parse_text_datetimes(df: DataFrame, column: str = "datetime") -> DataFrame:
     """Turn an ISO text timestamp column into ``timestamp_ntz``; pass a timestamp through.
 
@@ -75,7 +79,7 @@ def parse_text_datetimes(df: DataFrame, column: str = "datetime") -> DataFrame:
     if not isinstance(dtype, T.StringType):
         raise TypeError(f"column {column!r} is {dtype.simpleString()}, not text")
     text = F.col(column)
-    parsed = text.try_cast(T.TimestampNTZType())
+    parsed = F.when(text.rlike(TEXT_TIME), text.try_cast(T.TimestampNTZType()))
     checked = F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"not a timestamp in {column}: "), text)),

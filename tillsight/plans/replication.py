@@ -346,8 +346,12 @@ def _skip_loaded_keys(
 def write_batch(spark: SparkSession, pending: PendingBatch) -> WrittenBatch:
     """Write a pending batch to its folder, counting rows and marks on the way.
 
-    An empty batch leaves nothing behind: the folder this call wrote is removed.
+    An empty batch leaves nothing behind: the folder this call wrote is removed.  Rows whose
+    columns differ from those of earlier batches are rejected before anything is written.
     """
+    earlier = read_synced(spark, pending.root, pending.table)
+    if earlier is not None and not same_columns(earlier.drop("batch_id").schema, pending.rows.schema):
+        raise ValueError(f"the columns of {pending.table} differ from those synced before")
     observation = Observation(f"sync_{pending.table}_{pending.batch_id}")
     path = batch_path(pending.root, pending.table, pending.batch_id)
     (

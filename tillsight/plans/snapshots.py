@@ -201,7 +201,7 @@ def snapshot_labels(spark: SparkSession, store: SnapshotStore) -> DataFrame:
         .select(
             "download_id",
             "downloaded_at",
-            F.date_format("downloaded_at", "yyyyMMdd_HHmmss").alias("label"),
+            F.translate(F.substring(F.col("downloaded_at").cast("string"), 1, 19), " -:", "_").alias("label"),
         )
         .orderBy(F.col("download_id").desc())
     )

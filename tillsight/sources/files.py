@@ -79,10 +79,12 @@ def read_csv(
     return df.select(*schema.fieldNames())
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, columns: list[str], multi_line: bool = False
+) -> DataFrame:
     """Headered CSV read back as text: every column a string, empty unquoted fields NULL."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return read_csv(spark, path, schema)
+    return read_csv(spark, path, schema, multi_line=multi_line)
 
 
 # --------------------------------------------------------------------------- columnar folders

@@ -6,6 +6,9 @@ write to (local disk, HDFS, object stores), not only the driver's own disk.
 
 from __future__ import annotations
 
+#: Streams pass over files that are this much older than the newest one seen; late files must load too.
+ANY_FILE_AGE = "36500d"
+
 from pyspark.sql import SparkSession
 
 

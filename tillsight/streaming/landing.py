@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillsight.sources.fs import has_data_files
+from tillsight.sources.fs import ANY_FILE_AGE, has_data_files
 
 
 def load_new_files(
@@ -26,8 +26,11 @@ def load_new_files(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append the rows of landing files not loaded before into ``target``, then stop."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """Append the rows of landing files not loaded before into ``target``, then stop.
+
+    Files load whatever their modification time, so the checkpoint keeps the name of every file loaded.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (

@@ -21,13 +21,14 @@ from tillsight.functions.money import exact_sum, round_money
 from tillsight.operators.sales import SKETCH_LG_K, approx_distinct
 from tillsight.plans.replication import read_current_version, write_version
 from tillsight.schemas import REVENUE, TRANSACTION_SCHEMA
+from tillsight.sources.fs import ANY_FILE_AGE
 
 
 def transaction_stream(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Parquet files arriving in ``landing`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(TRANSACTION_SCHEMA)
+    reader = spark.readStream.schema(TRANSACTION_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
