@@ -20,12 +20,13 @@ FINER_BITS = 5
 def _depths(cells: DataFrame, bits: int, top: int, limit: int) -> DataFrame:
     """For each cell (its first ``bits`` hash bits), the number of bits of the largest shard around it that fits.
 
-    A shard also counts as fitting if all its rows have the same hash: no bit can split them.
+    With all 64 bits, a shard whose rows all have the same hash also counts as fitting: no bit can split them.
     """
     prefix = F.expr(f"shiftrightunsigned(cell, {bits} - depth)") if bits < 64 else F.expr("if(depth = 0, 0, shiftrightunsigned(cell, 64 - depth))")
     spread = cells.withColumn("depth", F.explode(F.sequence(F.lit(top), F.lit(bits)))).withColumn("prefix", prefix)
     nodes = spread.groupBy("depth", "prefix").agg(F.sum("bytes").alias("total"), F.min("low").alias("low"), F.max("high").alias("high"))
-    fits = nodes.where((F.col("total") <= limit) | (F.col("low") == F.col("high"))).select("depth", "prefix")
+    alone = (F.col("low") == F.col("high")) & F.lit(bits == 64)
+    fits = nodes.where((F.col("total") <= limit) | alone).select("depth", "prefix")
     return spread.join(fits, ["depth", "prefix"]).groupBy("cell").agg(F.min("depth").alias("depth"))
 
 
