@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tillsight.llm import near_documents as near
 from tillsight.llm import near_vectors as vectors
 from tillsight.llm.durable import shared_folder
 
+HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 #: No source is read more than twice as often as the largest one.
 MOST_REPEATS = 2.0
 #: Text bytes in a shard.
@@ -19,6 +22,10 @@ SHARD_BYTES = 32 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder.  Python workers on this machine are told where the package was imported from."""
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if HOME not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(p for p in (*paths, HOME) if p)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
