@@ -20,18 +20,22 @@ from pyspark.sql import functions as F
 from tillsight.llm.durable import durable
 from tillsight.llm.words import Words, distinct_pairs, mixed, rows_of, text_slices, words_of
 
-#: Contexts have at most so many words.  They, and what the tree states to follow them, make up at least this
-#: share of all tokens each.  So there are at most 20,000 of either per length, whatever the size
-#: of the corpus, and the tree can go to every executor.
-LONGEST, LEAST_SHARE = 4, 5e-5
+#: Contexts have at most this many words, and are counted two lengths at a time.
+LENGTHS = ((1, 2), (3, 4))
+LONGEST = LENGTHS[-1][-1]
+#: Contexts, and what the tree states to follow them, occur at least this many times the square root of the number of
+#: tokens.  So the tree grows with the corpus, by at most 20 sqrt(tokens) contexts per length (in practice a tenth of it).
+LEAST = 0.05
 #: How many nats a context must save over the corpus, for each word that it states.
 GAIN = 10.0
 #: The most frequent words are scored where the text is; only the others are looked up by a join.
 HEAD_WORDS = 200_000
 #: Words and contexts are first counted over about this much text.
 GATHER_BYTES = 16 << 20
-#: Stand for the start and the end of a document, and for any word.
-START, END, ANY = (np.uint64(x) for x in (0xA5A5A5A5A5A5A5A5, 0x5A5A5A5A5A5A5A5A, 0))
+#: Stand for the start and the end of a document.
+START, END = np.uint64(0xA5A5A5A5A5A5A5A5), np.uint64(0x5A5A5A5A5A5A5A5A)
+#: Stands for any word where words are places in a list.
+ANY = -1
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,34 +73,42 @@ def _member(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.nda
     return ordered[place] == values, place
 
 
-def _followers(size: int, frequent: np.ndarray, shorter: np.ndarray):
-    """Count the frequent words after each context of ``size`` words whose later part is in ``shorter``."""
-
-    def allowed(tokens: np.ndarray) -> np.ndarray:
-        return _member(tokens, frequent)[0] | (tokens == START)
+def _followers(sizes: tuple[int, ...], frequent: np.ndarray, shorter: np.ndarray):
+    """Count the frequent words after each context of the given sizes, if all parts one word shorter than the least
+    size are in ``shorter``: a context occurs no more often than any part of it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=GATHER_BYTES // 2):
             tokens, back = _tokens(words_of(batch.column("text").filter(batch.column("training"))))
-            parent = context = np.zeros(len(tokens), np.uint64)
-            use = back >= size
-            for n in range(1, size + 1):
-                parent, context = context, _longer(context, tokens, n)
-            if size > 1:
-                use &= _member(parent, shorter)[0]
-            # A context with a rare word is rare itself.
-            use[size:] &= allowed(tokens[: len(tokens) - size])
-            parent, context, word = parent[use], context[use], tokens[use]
-            stated = _member(word, frequent)[0]
-            parent, context = (np.concatenate([x, x[stated]]) for x in (parent, context))
-            word = np.concatenate([np.full(len(word), ANY), word[stated]])
-            pair, first, times = np.unique(mixed(context + word), return_index=True, return_counts=True)
-            columns = [pa.array(x[first].view(np.int64)) for x in (context, parent, word)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(times)], ["context", "parent", "word", "times"])
+            stated, place = _member(tokens, frequent)
+            allowed, known = stated | (tokens == START), np.ones(len(tokens), bool)
+            context, use = np.zeros(len(tokens), np.uint64), np.ones(len(tokens), bool)
+            for size in range(1, sizes[-1] + 1):
+                parent, context = context, _longer(context, tokens, size)
+                use &= back >= size
+                use[size:] &= allowed[: max(0, len(tokens) - size)]
+                if size == sizes[0] - 1:
+                    known = _member(context, shorter)[0]
+                shift = max(0, size - sizes[0] + 1)
+                use[shift:] &= known[: max(0, len(tokens) - shift)]
+                if size in sizes:
+                    yield _pairs(context[use], parent[use], np.where(stated, place, ANY)[use])
 
     return count
 
 
+def _pairs(context: np.ndarray, parent: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
+    """How often each context occurs, with its parent, and how often each stated word follows it.
+
+    Words are places in the list of frequent ones, which take far less room than hashes in a shuffle."""
+    stated = word != ANY
+    parent = np.concatenate([parent, np.zeros(stated.sum(), np.uint64)])
+    context, word = np.concatenate([context, context[stated]]), np.concatenate([np.full(len(word), ANY), word[stated]])
+    _, first, times = np.unique(mixed(context + word.astype(np.uint64)), return_index=True, return_counts=True)
+    columns = [pa.array(x) for x in (context[first].view(np.int64), parent[first].view(np.int64), word[first], times)]
+    return pa.RecordBatch.from_arrays(columns, ["context", "parent", "word", "times"])
+
+
 class SuffixTree(NamedTuple):
     """Kept contexts by hash in rising order, with the context each falls back to (or -1) and the log10 share it
     leaves to that; and stated (context, word) pairs by hash in rising order, with their log10 probabilities."""
@@ -109,7 +121,7 @@ class SuffixTree(NamedTuple):
 
 
 def grow_tree(texts: DataFrame, frequent: dict[int, float], least: float) -> SuffixTree:
-    """Grow the tree from training texts, one context length at a time.
+    """Grow the tree from training texts, from short contexts to long ones.
 
     ``frequent`` has the probabilities of words that occur at least ``least`` times, by hash.
     """
@@ -126,17 +138,18 @@ def grow_tree(texts: DataFrame, frequent: dict[int, float], least: float) -> Suf
             left, context = left * share, parent
         return left * frequent[word]
 
-    for size in range(1, LONGEST + 1):
-        counted = texts.mapInArrow(_followers(size, words, shorter), "context long, parent long, word long, times long")
+    for sizes in LENGTHS:
+        counted = texts.mapInArrow(_followers(sizes, words, shorter), "context long, parent long, word long, times long")
         found = counted.groupBy("context", "parent", "word").agg(F.sum("times").alias("times")).where(F.col("times") >= least).toArrow()
-        context, parent, word = (found.column(c).to_numpy().view(np.uint64).tolist() for c in ("context", "parent", "word"))
+        context, parent = (found.column(c).to_numpy().view(np.uint64).tolist() for c in ("context", "parent"))
         totals, followers = {}, {}
-        for c, p, w, n in zip(context, parent, word, found.column("times").to_pylist(), strict=True):
+        for c, p, w, n in zip(context, parent, found.column("word").to_pylist(), found.column("times").to_pylist(), strict=True):
             if w == ANY:
                 totals[c] = (p, n)
             else:
-                followers.setdefault(c, {})[w] = n
-        for c, (p, n) in totals.items():
+                followers.setdefault(c, {})[int(words[w])] = n
+        # Contexts whose shorter part was counted with them come last.
+        for c, (p, n) in sorted(totals.items(), key=lambda item: item[1][0] in totals):
             back, stated = nearest.get(p, 0), followers.get(c, {})
             seen, kinds = sum(stated.values()), len(stated)
             left = (n - seen + kinds) / (n + kinds)
@@ -241,7 +254,7 @@ def language_scores(docs: DataFrame, training: str, id_column: str = "doc_id", t
     frequent = vocabulary.orderBy(F.desc("times"), "word").limit(HEAD_WORDS).toPandas()
     order = np.argsort(frequent["word"].to_numpy().view(np.uint64))
     head, times = frequent["word"].to_numpy().view(np.uint64)[order], frequent["times"].to_numpy()[order]
-    least = max(2.0, LEAST_SHARE * total)
+    least = max(2.0, LEAST * total**0.5)
     known = {int(w): (n - 0.5) / total for w, n in zip(head, times, strict=True) if n >= least}
     tree = grow_tree(texts.select("text", "training"), known | ({int(END): (ends - 0.5) / total} if ends else {}), least)
     unseen, end = values(np.array([0]))[:, 0], values(np.array([ends]))[:, 0]
