@@ -50,9 +50,9 @@ def bucket_links(members: DataFrame, sketches: DataFrame, near: Callable[[str, s
 
     First each member is held against one other: the one that meets the most rows, of those it shares a
     bucket with.  Among variants of one text that is mostly the text they stem from, which is similar to all
-    of them, though they may not be similar to each other.  Members that this left in different groups are
-    then compared with everything else in their buckets, so that no link between two groups is missed, while
-    a bucket of copies never yields all its pairs.
+    of them, though they may not be similar to each other.  Members that this left outside the largest group of
+    a bucket are then compared with the other groups in it, so that no link between two groups is missed, while
+    a bucket of copies never yields all its pairs.  Two members are compared in the first of their common buckets only.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = durable(members.join(sizes, "key"))
@@ -62,13 +62,21 @@ def bucket_links(members: DataFrame, sketches: DataFrame, near: Callable[[str, s
     hub = ranked.join(best, "key").groupBy("id").agg((-F.max("best")["low"]).alias("hub")).where("hub <> id")
     first = durable(hub.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
     firm = durable(confirm(first))
-    labels = components(firm)
-    labelled = shared.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
-    main = labelled.groupBy("key").agg(F.min("group").alias("main"), F.max("group").alias("last")).where("main < last").drop("last")
-    split = labelled.join(main, "key").join(sketches.select("id", F.struct("*").alias("m")), "id")
-    split = durable(split.select("key", "m", "group", "main"))
+    split = _split_buckets(shared, firm)
+    facts = split.groupBy("id").agg(F.collect_set("key").alias("keys")).join(sketches, "id").select("id", F.struct("*").alias("m"))
+    split = durable(split.join(facts, "id").drop("id"))
     apart = split.where("group <> main").select("key", F.col("m").alias("x"), F.col("group").alias("x_group"))
-    other = split.select("key", F.col("m").alias("y"), F.col("group").alias("y_group"))
-    met = (F.col("x_group") != F.col("y_group")) & near("x", "y")
-    pairs = apart.join(other, "key").where(met).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    other = split.select("key", F.col("m").alias("y"), F.col("group").alias("y_group"), (F.col("group") == F.col("main")).alias("in_main"))
+    once = (F.col("x_group") != F.col("y_group")) & (F.col("in_main") | (F.col("x.id") < F.col("y.id")))
+    here = F.array_min(F.array_intersect("x.keys", "y.keys")) == apart["key"]
+    pairs = apart.join(other, (apart["key"] == other["key"]) & once & near("x", "y") & here)
+    pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     return firm.unionByName(confirm(pairs.join(first, ["a", "b"], "left_anti")))
+
+
+def _split_buckets(shared: DataFrame, firm: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, with their group and the bucket's largest group."""
+    labelled = shared.join(components(firm), "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+    groups = labelled.groupBy("key", "group").agg(F.count("*").alias("size")).groupBy("key")
+    main = groups.agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
+    return labelled.join(main, "key")
