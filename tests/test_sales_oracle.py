@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests import duck
-from tillsight.operators import sales
+from tillsight.operators import sales, scorecards
 from tillsight.plans import folder_jobs, replication, reports, snapshots
 
 CASES = {
@@ -26,6 +26,9 @@ CASES = {
     "reviews_by_franchise": sales.REVIEWS_BY_FRANCHISE_SQL,
     "customers_by_country": sales.CUSTOMERS_BY_COUNTRY_SQL,
     "key_metrics": sales.KEY_METRICS_SQL,
+    "franchise_scorecard": scorecards.FRANCHISE_SCORECARD_SQL,
+    "revenue_cube": scorecards.REVENUE_CUBE_SQL,
+    "customer_retention": scorecards.CUSTOMER_RETENTION_SQL,
     "next_download_id": snapshots.NEXT_DOWNLOAD_ID_SQL,
     "latest_download_id": snapshots.LATEST_DOWNLOAD_ID_SQL,
     "read_snapshot": snapshots.READ_SNAPSHOT_SQL,

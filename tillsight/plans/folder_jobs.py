@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import generate, sales
+from tillsight.operators import generate, sales, scorecards
 from tillsight.plans import replication, reports
 from tillsight.plans import snapshots as snap
 from tillsight.sources.tables import read_table, table_path
@@ -108,6 +108,19 @@ def approx_median_total(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_median_total(_tx(spark, folder))
 
 
+def franchise_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("sales_franchises", "sales_transactions", "media_customer_reviews", "sales_suppliers")
+    return scorecards.franchise_scorecard(*[read_table(spark, folder, name) for name in names])
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return scorecards.revenue_cube(_tx(spark, folder), read_table(spark, folder, "sales_franchises"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return scorecards.customer_retention(_tx(spark, folder))
+
+
 # --------------------------------------------------------------------------- snapshot store
 
 
