@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tillsight.plans import snapshots as snap
-from tillsight.plans import reports
+from tillsight.plans import folder_jobs, reports
 
 
 def _ids(df):
@@ -117,3 +117,16 @@ def test_the_given_stores_unlogged_download_stays_invisible(spark, data_dir):
     assert 6 not in {r.download_id for r in folder_jobs.list_snapshots(spark, folder).collect()}
     assert {r.download_id for r in folder_jobs.read_latest_snapshot(spark, folder).select("download_id").distinct().collect()} == {5}
     assert folder_jobs.next_download_id(spark, folder).first().next_id == 6
+
+
+def test_downloads_kept_as_plain_files_stay_readable_after_an_ingest(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    given, store = folder_jobs.given_store(folder), snap.SnapshotStore.at(str(tmp_path))
+    snap.read_history(spark, given).write.parquet(store.history)
+    snap.read_log(spark, given).write.parquet(store.log)
+    before = {r.download_id: r.transactions for r in snap.list_snapshots(spark, store).collect()}
+    source = snap.read_snapshot(spark, store, 2)
+    new = snap.ingest_snapshot(spark, source, store)
+    after = {r.download_id: r.transactions for r in snap.list_snapshots(spark, store).collect()}
+    assert after == before | {new: before[2]}
+    assert snap.read_snapshot(spark, store, 2).exceptAll(snap.read_snapshot(spark, given, 2)).isEmpty()

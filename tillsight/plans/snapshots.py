@@ -32,7 +32,7 @@ from tillsight.schemas import (
     SNAPSHOT_SCHEMA,
     TRANSACTION_COLUMNS,
 )
-from tillsight.sources.fs import has_data_files, path_exists
+from tillsight.sources.fs import has_data_files, path_exists, visible_children
 
 
 @dataclass(frozen=True)
@@ -66,10 +66,22 @@ def init_store(spark: SparkSession, store: SnapshotStore) -> None:
 
 
 def read_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
-    """All stored rows, logged or not, with the declared twelve-column schema."""
+    """All stored rows, logged or not, with the declared twelve-column schema.
+
+    A history that began as plain files keeps them beside the folders of later downloads.  Spark passes over such
+    files when it finds partition folders, so the two are read apart.  A download with a folder of its own has
+    replaced any unlogged rows of that id in the plain files.
+    """
     if not has_data_files(spark, store.history):
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(store.history).select(*SNAPSHOT_COLUMNS)
+    reader = spark.read.schema(SNAPSHOT_SCHEMA)
+    files, folders = visible_children(spark, store.history)
+    if files and folders:
+        later = reader.option("basePath", store.history).parquet(*folders).select(*SNAPSHOT_COLUMNS)
+        replaced = [int(f.rsplit("=", 1)[1]) for f in folders]
+        plain = spark.read.schema(SNAPSHOT_SCHEMA).parquet(*files).where(~F.col("download_id").isin(replaced))
+        return plain.select(*SNAPSHOT_COLUMNS).unionByName(later)
+    return reader.parquet(store.history).select(*SNAPSHOT_COLUMNS)
 
 
 def read_log(spark: SparkSession, store: SnapshotStore) -> DataFrame:

@@ -39,6 +39,14 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def visible_children(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The visible files and the visible folders directly under the folder ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    shown = [s for s in fs.listStatus(p) if not s.getPath().getName().startswith(("_", "."))]
+    files, folders = ([s.getPath().toString() for s in shown if s.isFile() is kind] for kind in (True, False))
+    return files, folders
+
+
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself during this run."""
     fs, p = _fs_and_path(spark, path)
