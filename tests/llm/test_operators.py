@@ -105,6 +105,18 @@ def test_language_scores_count_exactly_and_know_repeated_passages(spark):
     assert len(rows) == 303 and all(r.score > r.base_score + 20 for r in rows if 200 <= r.doc_id < 300)
 
 
+def test_language_scores_learn_a_rare_passage_of_a_large_corpus(spark, monkeypatch):
+    draw = random.Random(9)
+    passage = prose(draw, 30, "p")
+    texts = [f"{prose(draw, 1000)} {passage if i < 10 else ''}" for i in range(150)] + [passage]
+    score = lambda: {r.doc_id: (r.base_score, r.score) for r in suffix_tree.language_scores(docs_of(spark, texts), "doc_id < 150").collect()}
+    found = score()
+    assert found[150][1] > found[150][0] + 50
+    monkeypatch.setattr(suffix_tree, "HEAD_RUNS", 20)
+    monkeypatch.setattr(suffix_tree, "HEAD_WORDS", 20)
+    assert {i: pytest.approx(x) for i, x in score().items()} == found
+
+
 def test_archives_round_trip(spark, work):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, None), (3, "u", "<p>é</p>"), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n" * 9), (6, "u", "y" * 300_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")

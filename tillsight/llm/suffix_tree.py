@@ -10,6 +10,7 @@ a context.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,22 +21,22 @@ from pyspark.sql import functions as F
 from tillsight.llm.durable import durable
 from tillsight.llm.words import Words, distinct_pairs, mixed, rows_of, text_slices, words_of
 
-#: Contexts have at most this many words, and are counted two lengths at a time.
-LENGTHS = ((1, 2), (3, 4))
-LONGEST = LENGTHS[-1][-1]
-#: Contexts, and what the tree states to follow them, occur at least this many times the square root of the number of
-#: tokens.  So the tree grows with the corpus, by at most 20 sqrt(tokens) contexts per length (in practice a tenth of it).
-LEAST = 0.05
+#: Contexts have at most this many words.
+LONGEST = 4
+#: Runs of words that occur less often in training texts are neither contexts nor stated to follow one.  The same for every
+#: corpus: whether a context is kept is up to ``GAIN`` alone.
+LEAST = 5
 #: How many nats a context must save over the corpus, for each word that it states.
 GAIN = 10.0
 #: The most frequent words are scored where the text is; only the others are looked up by a join.
 HEAD_WORDS = 200_000
+#: So are the most frequent runs of words that the tree has a value for.
+HEAD_RUNS = 2_000_000
 #: Words and contexts are first counted over about this much text.
 GATHER_BYTES = 16 << 20
 #: Stand for the start and the end of a document.
 START, END = np.uint64(0xA5A5A5A5A5A5A5A5), np.uint64(0x5A5A5A5A5A5A5A5A)
-#: Stands for any word where words are places in a list.
-ANY = -1
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,160 +59,136 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, back
 
 
-def _longer(contexts: np.ndarray, tokens: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the ``size`` tokens before each place from those of the ``size - 1`` tokens before it."""
-    out = np.zeros(len(tokens), np.uint64)
-    out[size:] = mixed(contexts[size:] * np.uint64(0x9E3779B97F4A7C15) + tokens[:-size])
-    return out
+def _joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Hashes of runs of tokens, from those of the runs without their last and without their first token."""
+    return mixed(before * _STEP + after)
 
 
-def _member(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are in a rising list, and where."""
-    if not len(ordered):
-        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
-    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return ordered[place] == values, place
+def _longer(runs: np.ndarray) -> np.ndarray:
+    """Hashes of the runs that end at each place, from those of the runs that are one token shorter."""
+    return np.concatenate([runs[:1], _joined(runs[:-1], runs[1:])])
+
 
+def _marks(runs: DataFrame) -> np.ndarray:
+    """2**27 bits, of which the upper bits of each run's hash name one that is set.  Few other runs meet a set bit."""
+    bit = F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(run, 37) & 63 as int)))").alias("bits")
+    found = runs.groupBy(F.shiftrightunsigned("run", 43).alias("place")).agg(bit).toArrow()
+    marks = np.zeros(1 << 21, np.uint64)
+    marks[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return marks
 
-def _followers(sizes: tuple[int, ...], frequent: np.ndarray, shorter: np.ndarray):
-    """Count the frequent words after each context of the given sizes, if all parts one word shorter than the least
-    size are in ``shorter``: a context occurs no more often than any part of it."""
+
+def _marked(runs: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return (marks[runs >> np.uint64(43)] >> ((runs >> np.uint64(37)) & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _followers(size: int, marks: np.ndarray):
+    """Count runs of ``size`` tokens, each as its context and the run without its first token, where ``marks`` has both:
+    a run occurs no more often than any part of it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=GATHER_BYTES // 2):
-            tokens, back = _tokens(words_of(batch.column("text").filter(batch.column("training"))))
-            stated, place = _member(tokens, frequent)
-            allowed, known = stated | (tokens == START), np.ones(len(tokens), bool)
-            context, use = np.zeros(len(tokens), np.uint64), np.ones(len(tokens), bool)
-            for size in range(1, sizes[-1] + 1):
-                parent, context = context, _longer(context, tokens, size)
-                use &= back >= size
-                use[size:] &= allowed[: max(0, len(tokens) - size)]
-                if size == sizes[0] - 1:
-                    known = _member(context, shorter)[0]
-                shift = max(0, size - sizes[0] + 1)
-                use[shift:] &= known[: max(0, len(tokens) - shift)]
-                if size in sizes:
-                    yield _pairs(context[use], parent[use], np.where(stated, place, ANY)[use])
+            runs, back = _tokens(words_of(batch.column("text").filter(batch.column("training"))))
+            for _ in range(size - 2):
+                runs = _longer(runs)
+            known = _marked(runs, marks)
+            last = np.flatnonzero(known[1:] & known[:-1] & (back[1:] >= size - 1)) + 1
+            _, first, times = np.unique(_joined(runs[last - 1], runs[last]), return_index=True, return_counts=True)
+            last = last[first]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (runs[last - 1].view(np.int64), runs[last].view(np.int64), times)], ["context", "shorter", "times"])
 
     return count
 
 
-def _pairs(context: np.ndarray, parent: np.ndarray, word: np.ndarray) -> pa.RecordBatch:
-    """How often each context occurs, with its parent, and how often each stated word follows it.
+def _named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the hash of each run."""
+    for batch in batches:
+        context, shorter = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+        yield pa.RecordBatch.from_arrays([pa.array(_joined(context, shorter).view(np.int64)), *batch.columns], ["run", "context", "shorter", "times"])
+
+
+def grow_tree(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Grow the tree from training texts, from short contexts to long ones.
+
+    ``words`` has the tokens that occur at least ``LEAST`` times: ``run`` (the hash), ``times`` and ``chance``.  Returns
+    ``run``, ``times`` and ``value``.  The log10 probability of a text is the sum of its tokens' plain ones and of the
+    values of all runs in it.  For, a kept context first leaves every word to the shorter one, at the share that it does
+    leave; this is the context's value.  A word that it states has what is then missing as the value of context and
+    word.  Each part of a run is as frequent as the run, so all shorter contexts state the word too.
+    """
+    known, values = words, []
+    for size in range(2, LONGEST + 2):
+        counted = texts.mapInArrow(_followers(size, _marks(known)), "context long, shorter long, times long")
+        counted = counted.groupBy("context", "shorter").agg(F.sum("times").alias("times")).where(F.col("times") >= LEAST)
+        pairs = durable(counted.mapInArrow(_named, "run long, context long, shorter long, times long"))
+        totals = known.select(F.col("run").alias("context"), F.col("times").alias("total"))
+        sums = pairs.groupBy("context").agg(F.sum("times").alias("seen"), F.count("*").alias("kinds")).join(totals, "context")
+        sums = sums.withColumn("left", (F.col("total") - F.col("seen") + F.col("kinds")) / (F.col("total") + F.col("kinds")))
+        before = known.select(F.col("run").alias("shorter"), F.col("chance").alias("before"))
+        stated = pairs.join(before, "shorter").join(sums, "context")
+        stated = durable(stated.withColumn("now", F.col("times") / (F.col("total") + F.col("kinds")) + F.col("left") * F.col("before")).drop("shorter"))
+        saved = stated.groupBy("context").agg(F.sum(F.col("times") * F.ln(F.col("now") / F.col("before"))).alias("saved"), *[F.first(c).alias(c) for c in ("total", "seen", "kinds", "left")])
+        kept = durable(saved.where(F.col("saved") + (F.col("total") - F.col("seen")) * F.ln("left") >= GAIN * F.col("kinds")).select("context", "total", "left"))
+        stated = stated.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
+        known = durable(stated.select("run", "times", F.when(F.col("kept"), F.col("now")).otherwise(F.col("before")).alias("chance"), F.when(F.col("kept"), F.log10(F.col("now") / F.col("before") / F.col("left"))).alias("value")))
+        values += [kept.select(F.col("context").alias("run"), F.col("total").alias("times"), F.log10("left").alias("value")), known.where("value is not null").select("run", "times", "value")]
+    return durable(reduce(DataFrame.unionByName, values).groupBy("run").agg(F.max("times").alias("times"), F.sum("value").alias("value")))
+
+
+class Tree(NamedTuple):
+    """The most frequent runs by hash in rising order, with their values; marks of all runs; and whether there are others."""
+
+    runs: np.ndarray
+    values: np.ndarray
+    marks: np.ndarray
+    more: bool
 
-    Words are places in the list of frequent ones, which take far less room than hashes in a shuffle."""
-    stated = word != ANY
-    parent = np.concatenate([parent, np.zeros(stated.sum(), np.uint64)])
-    context, word = np.concatenate([context, context[stated]]), np.concatenate([np.full(len(word), ANY), word[stated]])
-    _, first, times = np.unique(mixed(context + word.astype(np.uint64)), return_index=True, return_counts=True)
-    columns = [pa.array(x) for x in (context[first].view(np.int64), parent[first].view(np.int64), word[first], times)]
-    return pa.RecordBatch.from_arrays(columns, ["context", "parent", "word", "times"])
 
+def _member(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are in a rising list, and where."""
+    if not len(ordered):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return ordered[place] == values, place
 
-class SuffixTree(NamedTuple):
-    """Kept contexts by hash in rising order, with the context each falls back to (or -1) and the log10 share it
-    leaves to that; and stated (context, word) pairs by hash in rising order, with their log10 probabilities."""
 
-    contexts: np.ndarray
-    parents: np.ndarray
-    left: np.ndarray
-    pairs: np.ndarray
-    chances: np.ndarray
+def _valued(tree: Tree, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of each row's values of frequent runs; and the row and hash of each other run that may have a value."""
+    runs, back = _tokens(words)
+    row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds) + 2)
+    total, rows, others = np.zeros(len(words.bounds) - 1), [], []
+    for size in range(1, LONGEST + 2):
+        at = np.flatnonzero(_marked(runs, tree.marks) & (back >= size - 1))
+        hit, place = _member(runs[at], tree.runs)
+        total += np.bincount(row[at[hit]], tree.values[place[hit]], len(total))
+        if tree.more:
+            rows.append(row[at[~hit]])
+            others.append(runs[at[~hit]])
+        runs = _longer(runs)
+    return total, np.concatenate([np.empty(0, np.int64), *rows]), np.concatenate([np.empty(0, np.uint64), *others])
 
 
-def grow_tree(texts: DataFrame, frequent: dict[int, float], least: float) -> SuffixTree:
-    """Grow the tree from training texts, from short contexts to long ones.
+def _listed(row: np.ndarray, hashes: np.ndarray, n: int) -> pa.Array:
+    """For each of ``n`` rows, its distinct hashes and how often it has them."""
+    row, hashes, times = distinct_pairs(row, hashes)
+    bounds = pa.array(np.searchsorted(row, np.arange(n + 1)).astype(np.int32))
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "times"]))
 
-    ``frequent`` has the probabilities of words that occur at least ``least`` times, by hash.
-    """
-    kept: dict[int, tuple[int, float, dict[int, float]]] = {}
-    nearest: dict[int, int] = {0: 0}
-    words, shorter = np.sort(np.array(list(frequent), np.uint64)), np.empty(0, np.uint64)
-
-    def chance(context: int, word: int) -> float:
-        left = 1.0
-        while context in kept:
-            parent, share, stated = kept[context]
-            if word in stated:
-                return left * stated[word]
-            left, context = left * share, parent
-        return left * frequent[word]
-
-    for sizes in LENGTHS:
-        counted = texts.mapInArrow(_followers(sizes, words, shorter), "context long, parent long, word long, times long")
-        found = counted.groupBy("context", "parent", "word").agg(F.sum("times").alias("times")).where(F.col("times") >= least).toArrow()
-        context, parent = (found.column(c).to_numpy().view(np.uint64).tolist() for c in ("context", "parent"))
-        totals, followers = {}, {}
-        for c, p, w, n in zip(context, parent, found.column("word").to_pylist(), found.column("times").to_pylist(), strict=True):
-            if w == ANY:
-                totals[c] = (p, n)
-            else:
-                followers.setdefault(c, {})[int(words[w])] = n
-        # Contexts whose shorter part was counted with them come last.
-        for c, (p, n) in sorted(totals.items(), key=lambda item: item[1][0] in totals):
-            back, stated = nearest.get(p, 0), followers.get(c, {})
-            seen, kinds = sum(stated.values()), len(stated)
-            left = (n - seen + kinds) / (n + kinds)
-            before = {w: chance(back, w) for w in stated}
-            now = {w: m / (n + kinds) + left * before[w] for w, m in stated.items()}
-            gain = sum(m * np.log(now[w] / before[w]) for w, m in stated.items()) + (n - seen) * np.log(left)
-            nearest[c] = back
-            if kinds and gain >= GAIN * kinds:
-                kept[c], nearest[c] = (back, left, now), c
-        shorter = np.sort(np.array(list(totals), np.uint64))
-        if not totals:
-            break
-    contexts = np.sort(np.array(list(kept), np.uint64))
-    place = {c: i for i, c in enumerate(contexts.tolist())}
-    parents = np.array([place.get(kept[c][0], -1) for c in place], np.int64)
-    stated = [(c, w, p) for c, (_, _, words) in kept.items() for w, p in words.items()]
-    pairs = mixed(np.array([c for c, _, _ in stated], np.uint64) + np.array([w for _, w, _ in stated], np.uint64))
-    order = np.argsort(pairs)
-    return SuffixTree(contexts, parents, np.log10([kept[c][1] for c in place]), pairs[order], np.log10([p for _, _, p in stated])[order])
-
-
-def _predicted(tree: SuffixTree, tokens: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the log10 factor that its longest context gives, and whether plain counts must supply the rest."""
-    state, context = np.full(len(tokens), -1), np.zeros(len(tokens), np.uint64)
-    for size in range(1, LONGEST + 1):
-        context = _longer(context, tokens, size)
-        hit, place = _member(context, tree.contexts)
-        state = np.where(hit & (back >= size), place, state)
-    factor, open_ = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-    at = np.flatnonzero(state >= 0)
-    while len(at):
-        hit, place = _member(mixed(tree.contexts[state[at]] + tokens[at]), tree.pairs)
-        factor[at] += np.where(hit, tree.chances[place] if len(tree.pairs) else 0, tree.left[state[at]])
-        open_[at[hit]] = False
-        at = at[~hit]
-        state[at] = tree.parents[state[at]]
-        at = at[state[at] >= 0]
-    return factor, open_
-
-
-_SCORED = "doc_id long, print long, n_tokens long, n_known long, base double, score double, rest array<struct<word: long, times: long>>"
-
-
-def _scored(tree: SuffixTree, head: np.ndarray, values: np.ndarray, end: tuple[int, float, float]):
-    """Sum up the frequent words of each text, and list the others."""
+
+_LIST = "array<struct<hash: long, times: long>>"
+_SCORED = f"doc_id long, print long, n_tokens long, n_known long, base double, score double, rest {_LIST}, runs {_LIST}"
+
+
+def _scored(tree: Tree, head: np.ndarray, values: np.ndarray, end: tuple[int, float, float]):
+    """Sum up the frequent words and runs of each text, and list the others."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, n = words_of(batch.column("text")), batch.num_rows
             row = rows_of(words)
-            tokens, back = _tokens(words)
-            factor, plain = _predicted(tree, tokens, back)
-            ends = np.cumsum(np.diff(words.bounds) + 2) - 1
-            score = np.add.reduceat(np.where(back > 0, factor, 0), ends - np.diff(words.bounds) - 1) + np.where(plain[ends], end[2], 0)
-            plain = plain[np.arange(len(row)) + 2 * row + 1]
             hit, place = _member(words.hashes, head)
-            known, base, value = (np.bincount(row[hit], v[place[hit]], n) for v in (values[0], values[1], values[2]))
-            value -= np.bincount(row[hit & ~plain], values[2][place[hit & ~plain]], n)
-            # The tree only states frequent words, so the others all need their plain probability.
-            rare_row, rare, times = distinct_pairs(row[~hit], words.hashes[~hit])
-            rest = pa.StructArray.from_arrays([pa.array(rare.view(np.int64)), pa.array(times)], ["word", "times"])
-            bounds = pa.array(np.searchsorted(rare_row, np.arange(n + 1)).astype(np.int32))
+            known, base, plain = (np.bincount(row[hit], v[place[hit]], n) for v in values)
+            value, run_row, runs = _valued(tree, words)
             prints = np.concatenate([[np.uint64(0)], np.cumsum(words.hashes * (np.arange(len(row), dtype=np.uint64) | np.uint64(1)))])
             columns = [
                 batch.column("doc_id"),
@@ -219,10 +196,11 @@ def _scored(tree: SuffixTree, head: np.ndarray, values: np.ndarray, end: tuple[i
                 pa.array(np.diff(words.bounds) + 1),
                 pa.array((known + end[0]).astype(np.int64)),
                 pa.array(base + end[1]),
-                pa.array(score + value),
-                pa.ListArray.from_arrays(bounds, rest),
+                pa.array(plain + end[2] + value),
+                _listed(row[~hit], words.hashes[~hit], n),
+                _listed(run_row, runs, n),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "n_tokens", "n_known", "base", "score", "rest"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "n_tokens", "n_known", "base", "score", "rest", "runs"])
 
     return score
 
@@ -238,7 +216,8 @@ def language_scores(docs: DataFrame, training: str, id_column: str = "doc_id", t
 
     Plain counts give a seen word (c - 0.5) / N.  What that leaves is spread over unseen words, taken to be as many
     as were seen once.  Words are counted over all training texts.  The most frequent ones are scored in place; a
-    document's other words are joined with the vocabulary, so that neither has to fit into one task.
+    document's other words are joined with the vocabulary, so that neither has to fit into one task.  The same
+    holds for runs of words and the tree.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), F.coalesce(F.expr(training), F.lit(False)).alias("training"))
     counted = texts.select("text", "training").mapInArrow(_counted, "word long, times long")
@@ -254,20 +233,29 @@ def language_scores(docs: DataFrame, training: str, id_column: str = "doc_id", t
     frequent = vocabulary.orderBy(F.desc("times"), "word").limit(HEAD_WORDS).toPandas()
     order = np.argsort(frequent["word"].to_numpy().view(np.uint64))
     head, times = frequent["word"].to_numpy().view(np.uint64)[order], frequent["times"].to_numpy()[order]
-    least = max(2.0, LEAST * total**0.5)
-    known = {int(w): (n - 0.5) / total for w, n in zip(head, times, strict=True) if n >= least}
-    tree = grow_tree(texts.select("text", "training"), known | ({int(END): (ends - 0.5) / total} if ends else {}), least)
+    tokens = vocabulary.where(F.col("times") >= LEAST).select(F.col("word").alias("run"), "times", ((F.col("times") - 0.5) / float(max(1, total))).alias("chance"))
+    if ends >= LEAST:
+        edges = [(int(x.view(np.int64)), ends, (ends - 0.5) / total) for x in (START, END)]
+        tokens = tokens.unionByName(docs.sparkSession.createDataFrame(edges, "run long, times long, chance double"))
+    grown = grow_tree(texts.select("text", "training"), tokens)
+    first = grown.orderBy(F.desc("times"), "run").limit(HEAD_RUNS).select("run", "value").toArrow()
+    runs = first.column("run").to_numpy().view(np.uint64)
+    by_run = np.argsort(runs)
+    tree = Tree(runs[by_run], first.column("value").to_numpy()[by_run], _marks(grown), grown.count() > len(runs))
     unseen, end = values(np.array([0]))[:, 0], values(np.array([ends]))[:, 0]
 
     scored = durable(texts.select("doc_id", "text").mapInArrow(_scored(tree, head, values(times), tuple(end)), _SCORED))
-    rare = scored.select("doc_id", "print", F.explode("rest").alias("x")).select("doc_id", "print", F.col("x.word").alias("word"), F.col("x.times").alias("n"))
+    rare = scored.select("doc_id", "print", F.explode("rest").alias("x")).select("doc_id", "print", F.col("x.hash").alias("word"), F.col("x.times").alias("n"))
     seen = F.col("times").isNotNull()
     plain = F.when(seen, F.log10((F.col("times") - 0.5) / float(max(1, total)))).otherwise(float(unseen[2]))
     base = F.log10((F.coalesce("times", F.lit(0)) + 0.5) / (total + 0.5 * (kinds + 1)))
     found = rare.join(vocabulary, "word", "left").select("doc_id", "print", F.lit(0).alias("rows"), F.lit(0).alias("n_tokens"), (F.col("n") * seen.cast("long")).alias("n_known"), (F.col("n") * base).alias("base"), (F.col("n") * plain).alias("score"))
+    runs = scored.select("doc_id", "print", F.explode("runs").alias("x")).select("doc_id", "print", F.col("x.hash").alias("run"), F.col("x.times").alias("n"))
+    none = [F.lit(0).alias(c) for c in ("rows", "n_tokens", "n_known", "base")]
+    valued = runs.join(grown, "run").select("doc_id", "print", *none, (F.col("n") * F.col("value")).alias("score"))
     whole = scored.select("doc_id", "print", F.lit(1).alias("rows"), "n_tokens", "n_known", "base", "score")
     # Repeated rows are summed up together and parted again.
-    joined = whole.unionByName(found).groupBy("doc_id", "print").agg(*[F.sum(c).alias(c) for c in ("rows", "n_tokens", "n_known", "base", "score")])
+    joined = whole.unionByName(found).unionByName(valued).groupBy("doc_id", "print").agg(*[F.sum(c).alias(c) for c in ("rows", "n_tokens", "n_known", "base", "score")])
     each = joined.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
     share = lambda c: (F.col(c) / F.col("rows")).cast("long").alias(c)
     return each.select("doc_id", share("n_tokens"), share("n_known"), F.lit(total).cast("long").alias("train_tokens"), (F.col("base") / F.col("rows")).alias("base_score"), (F.col("score") / F.col("rows")).alias("score"))
