@@ -86,10 +86,24 @@ def test_lines_that_differ_slightly_share_a_group(spark):
     rows = fuzzy_lines.line_groups(docs_of(spark, texts)).collect()
     group = {(r.doc_id, r.line_no): (r.group_id, r.kept) for r in rows}
     assert set(group) == {(0, 0), (0, 1), (1, 0), (1, 1), (4, 0), (5, 0)}
-    assert group[0, 0][0] == group[1, 1][0] != group[5, 0][0]
+    assert group[0, 0][0] == group[1, 1][0] == group[4, 0][0] != group[5, 0][0]
     assert [group[x][1] for x in ((0, 0), (1, 1), (5, 0))] == [True, False, True]
 
 
+def test_lines_with_one_changed_word_share_a_group(spark):
+    draw = random.Random(10)
+    pairs = [("short line one", "short lime one"), ("tiny", "tidy")]
+    for i in range(200):
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(4, 8))) for _ in range(10 + i % 41)]
+        place = draw.randrange(len(words))
+        pairs.append((" ".join(words), " ".join([*words[:place], "other", *words[place + 1 :]])))
+    group = {r.doc_id: r.group_id for r in fuzzy_lines.line_groups(docs_of(spark, [x for pair in pairs for x in pair])).collect()}
+    limit = lambda x, y: max(len(x), len(y)) // 10
+    assert group[0] == group[1] and group[2] != group[3]
+    near = [group[2 * i] == group[2 * i + 1] for i, (x, y) in enumerate(pairs) if i > 1 and limit(x, y) >= 8]
+    assert len(near) > 100 and np.mean(near) > 0.98
+
+
 def test_language_scores_count_exactly_and_know_repeated_passages(spark):
     draw = random.Random(6)
     passage = prose(draw, 30, "p")

@@ -1,9 +1,8 @@
-"""Fuzzy line dedup: SimHash of normalised lines, pigeonhole blocks, edit similarity, one line kept per group."""
+"""Fuzzy line dedup: MinHash of normalised lines' character runs, banding, edit similarity, one line kept per group."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +12,17 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.components import bucket_links, components, linked_ids
 from tillsight.llm.durable import durable, small_side
-from tillsight.llm.words import Words, distinct_pairs, mixed, rows_of, text_bytes, text_slices, words_of
+from tillsight.llm.words import SLICE_BYTES, Words, hashes_of, mixed, rows_of, text_bytes, text_slices, words_of
 
-#: Fingerprints of 64 bits in six blocks: two that differ in at most three bits agree in three blocks.
-RADIUS = 3
-_BLOCKS = [sum(((1 << 11) - 1 if i < 4 else (1 << 10) - 1) << s for i, s in enumerate((0, 11, 22, 33, 44, 54)) if i in chosen) for chosen in combinations(range(6), 3)]
+#: Lines are compared if they agree in a band: four of the least hashes of their runs of five bytes.
+RUN_BYTES = 5
+LEAST_HASHES = 40
+#: Each least hash is in two bands, and two bands share one at most.
+_BANDS = (2 * np.arange(20)[:, None] + [0, 1, 7, 18]) % LEAST_HASHES
 #: Lines are alike if the edits between them are at most this share of the longer one.
 EDITS = 0.1
-#: Lines with fewer bytes in their words only count as repeats if they are equal.
-LEAST_BYTES = 20
+#: Up to this many characters, lines that are one edit apart are all found: they agree once a character is left out of each.
+SHORT = 20
 
 
 #: Bytes as they are compared: A-Z as a-z, digits as 0, other ASCII signs and all white space as spaces.
@@ -47,25 +48,13 @@ def _lines(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each line with words: its place, a hash of its words in order, and its SimHash: bit by bit, the majority among
-    the hashes of its distinct words."""
-    for batch in text_slices(batches, size=1 << 20):
+    """For each line with words: its place, and a hash of its words in order."""
+    for batch in text_slices(batches):
         lines, row, number = _lines(batch.column("text"))
         words = words_of(lines)
         full = np.flatnonzero(np.diff(words.bounds))
-        line, word, _ = distinct_pairs(rows_of(words), words.hashes)
-        if not len(full):
-            continue
-        votes = np.unpackbits(word.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int8) * 2 - 1
-        sums = np.add.reduceat(votes, np.searchsorted(line, full), axis=0, dtype=np.int32)
-        columns = [
-            batch.column("doc_id").take(pa.array(row[full])),
-            pa.array(number[full].astype(np.int32)),
-            pa.array(_names(words)[full].view(np.int64)),
-            pa.array(np.packbits(sums > 0, axis=1).view(np.int64)[:, 0]),
-            pa.array(np.add.reduceat(words.stops - words.starts, words.bounds[full])),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "id", "print", "size"])
+        columns = [batch.column("doc_id").take(pa.array(row[full])), pa.array(number[full].astype(np.int32)), pa.array(_names(words)[full].view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "id"])
 
 
 def _names(words: Words) -> np.ndarray:
@@ -75,36 +64,86 @@ def _names(words: Words) -> np.ndarray:
     return mixed(sums[words.bounds[1:]] - sums[words.bounds[:-1]])
 
 
-def _spelt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spelt(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Each distinct line of a slice of texts, with single spaces, under its hash."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=size):
         lines, _, _ = _lines(batch.column("text"))
         names, first = np.unique(_names(words_of(lines)), return_index=True)
         spaced = pc.utf8_trim(pc.replace_substring_regex(lines.take(pa.array(first)), r"\s+", " "), " ")
         yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), spaced.cast(pa.string())], ["id", "line"])
 
 
+def _bands(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) for each band of each line that has a run."""
+    data, bounds = text_bytes(lines)
+    places = len(data) - RUN_BYTES + 1
+    full = np.flatnonzero(np.diff(bounds) >= RUN_BYTES)
+    if not len(full):
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    runs = np.zeros(places, np.uint64)
+    for i in range(RUN_BYTES):
+        runs |= data[i : i + places].astype(np.uint64) << np.uint64(8 * i)
+    runs = (mixed(runs) >> np.uint64(32)).astype(np.uint32)
+    # Every other stretch lies between the last run of a line and the first one of the next.
+    edges = np.stack([bounds[full], bounds[full + 1] - RUN_BYTES + 1], axis=1).ravel()
+    edges = edges[:-1] if edges[-1] == places else edges
+    least = np.empty((len(full), LEAST_HASHES), np.uint64)
+    for k in range(LEAST_HASHES):
+        x = runs + np.uint32(k * 0x9E3779B1 & 0xFFFFFFFF)
+        x ^= x >> np.uint32(15)
+        x *= np.uint32(0x85EBCA6B)
+        least[:, k] = np.minimum.reduceat(x, edges)[::2]
+    keys = np.zeros((len(full), len(_BANDS)), np.uint64)
+    for column in _BANDS.T:
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + least[:, column])
+    return np.repeat(full, len(_BANDS)), mixed(keys + np.arange(len(_BANDS), dtype=np.uint64)).ravel()
+
+
+def _shortened(lines: pa.Array, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) for each short line and all that it becomes without one of its characters."""
+    # One edit is too much for a pair of lines that both have less than 1 / EDITS characters.
+    short = np.flatnonzero((size <= SHORT) & (size >= 1 / EDITS - 1))
+    forms = [(i, x) for i, line in zip(short.tolist(), lines.take(pa.array(short)).to_pylist(), strict=True) for x in {line, *(line[:k] + line[k + 1 :] for k in range(len(line)))}]
+    data, bounds = text_bytes(pa.array([x for _, x in forms], pa.string()))
+    return np.array([i for i, _ in forms], np.int64), hashes_of(data, bounds[:-1], bounds[1:])
+
+
+def _keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct line of a slice of texts: its hash, its characters, and keys of which near-equal lines share one."""
+    for batch in text_slices(_spelt(batches, 1 << 19), "line"):
+        lines = batch.column("line")
+        size = pc.utf8_length(lines).to_numpy()
+        line, key = (np.concatenate(x) for x in zip(_bands(lines), _shortened(lines, size), strict=True))
+        order = np.argsort(line, kind="stable")
+        bounds = np.searchsorted(line[order], np.arange(len(lines) + 1)).astype(np.int32)
+        keys = pa.ListArray.from_arrays(pa.array(bounds), pa.array(key[order].view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(size.astype(np.int32)), keys], ["id", "size", "keys"])
+
+
 def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group lines that repeat, exactly or with small edits, and mark one of each group.
 
     Returns a row per line that has words: ``doc_id``, ``line_no`` (from 0), ``group_id``
     (equal for lines of a group) and ``kept`` (true for the first line of the group, by document and line).
-    Lines are compared without case, punctuation and the values of digits.  Two different lines are linked if their fingerprints differ in at
-    most three bits and the edits between them are at most a tenth of the longer one; groups are
+    Lines are compared without case, punctuation and the values of digits.  Two different lines are linked if the edits
+    between them are at most a tenth of the longer one.  Such lines are found by common runs of characters: nearly all
+    if the edits lie together, as in a changed word, fewer if they are spread over the whole line.  Groups are
     all that links connect.  Null and empty texts and blank lines have no rows.  Repeated rows of documents
     keep one of their lines each.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    places = durable(texts.mapInArrow(_facts, "doc_id long, line_no int, id long, print long, size long"))
-    prints = durable(places.where(F.col("size") >= LEAST_BYTES).groupBy("id").agg(F.min("print").alias("print")))
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(b if b < 1 << 63 else b - (1 << 64)))) for i, b in enumerate(_BLOCKS)])
-    members = prints.select("id", F.explode(keys).alias("key"))
+    places = durable(texts.mapInArrow(_facts, "doc_id long, line_no int, id long"))
+    lines = durable(texts.select("text").mapInArrow(_keyed, "id long, size int, keys array<long>").dropDuplicates(["id"]))
+    members = lines.select("id", F.explode("keys").alias("key"))
 
     def near(x: str, y: str) -> Column:
-        return F.bit_count(F.col(f"{x}.print").bitwiseXOR(F.col(f"{y}.print"))) <= RADIUS
+        return F.abs(F.col(f"{x}.size") - F.col(f"{y}.size")) <= EDITS * F.greatest(f"{x}.size", f"{y}.size")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = durable(pairs)
+        # Texts are only fetched for pairs whose lengths allow a link.
+        for end in ("a", "b"):
+            pairs = pairs.join(lines.select(F.col("id").alias(end), F.struct("size").alias(f"of_{end}")), end)
+        pairs = durable(pairs.where(near("of_a", "of_b")).select("a", "b"))
         used = durable(linked_ids(pairs))
         spelt = texts.select("text").mapInArrow(_spelt, "id long, line string")
         needed = durable(spelt.join(small_side(used, used.count()), "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")))
@@ -112,7 +151,7 @@ def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         most = f"cast({EDITS} * greatest(char_length(x), char_length(y)) as int)"
         return both.where(f"abs(char_length(x) - char_length(y)) <= {most} and levenshtein(x, y, {most}) >= 0").select("a", "b")
 
-    groups = components(bucket_links(members, prints, near, confirm))
+    groups = components(bucket_links(members, lines.select("id", "size"), near, confirm))
     labelled = places.join(groups, "id", "left").select("doc_id", "line_no", F.coalesce("component", "id").alias("group_id"))
     firsts = labelled.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     return labelled.join(firsts, "group_id").select("doc_id", "line_no", "group_id", (F.struct("doc_id", "line_no") == F.col("first")).alias("kept"))
