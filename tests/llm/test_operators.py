@@ -37,6 +37,14 @@ def test_leaks_are_found_in_place_and_clean_texts_left_alone(spark):
     assert decontaminate.with_leaks(docs_of(spark, texts), benchmark.limit(0)).where("size(leaks) > 0").isEmpty()
 
 
+def test_leaks_of_long_items_are_found_without_their_beginning(spark):
+    words = [f"long{i}" for i in range(16_500)]
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    docs = docs_of(spark, [" ".join(words[4096:]), " ".join(words[9000:])])
+    found = decontaminate.with_leaks(docs, benchmark).select("doc_id", F.explode("leaks").alias("x")).collect()
+    assert [(r.doc_id, r.x.item_id, r.x.n_words) for r in found] == [(0, 7, 16_500)]
+
+
 def test_quality_keeps_good_documents_it_has_not_seen(spark):
     draw = random.Random(2)
     good = [i % 4 != 0 for i in range(400)]

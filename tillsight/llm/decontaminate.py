@@ -27,6 +27,8 @@ SIMILARITY = 0.75
 RADIUS, BLOCKS, BLOCK_BITS = 19, 4, 16
 #: Items whose lengths differ by at most a sixteenth share a window length.
 LENGTH_STEP = 16
+#: A window's sums have 16 bits, so longer items are looked for in pieces of at most this many words.
+PIECE_WORDS = 4096
 #: Benchmarks are searched in parts of about this much text, one pass over the documents each.
 PART_BYTES = 1 << 20
 
@@ -53,10 +55,11 @@ def _fingerprints(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, stops
 
 
 class _Class(NamedTuple):
-    """Items of about one length, and their fingerprints."""
+    """Items, or pieces of items, of about one length; where in their items they start, and their fingerprints."""
 
     length: int
     items: np.ndarray
+    offsets: np.ndarray
     prints: np.ndarray
 
 
@@ -95,22 +98,25 @@ def _counted(shingles: np.ndarray) -> dict[int, int]:
 def _index(rows: list[Row]) -> tuple[list[_Item], list[_Class], np.ndarray]:
     words = words_of(pa.array([r.text for r in rows], pa.string()))
     shingles, bounds = shingles_of(words, SHINGLE_WORDS)
-    starts, stops = words.bounds[:-1], words.bounds[1:]
-    lengths = stops - starts
-    # A window's sums have 16 bits, so of items over 4,096 words the first 4,096 are looked for.
-    prints = _fingerprints(_sums(words), starts, np.minimum(stops, starts + 4096)) if len(rows) else np.empty(0, np.uint64)
+    starts, lengths = words.bounds[:-1], np.diff(words.bounds)
+    count = np.maximum(1, -(-lengths // PIECE_WORDS))
+    owner = np.repeat(np.arange(len(rows)), count)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    offsets, ends = (n * lengths[owner] // count[owner] for n in (number, number + 1))
+    sizes = ends - offsets
+    prints = _fingerprints(_sums(words), starts[owner] + offsets, starts[owner] + ends) if len(rows) else np.empty(0, np.uint64)
     items = [_Item(r.item_id, int(n), _counted(shingles[bounds[i] : bounds[i + 1]])) for i, (r, n) in enumerate(zip(rows, lengths, strict=True))]
-    classes, order = [], [i for i in np.argsort(lengths, kind="stable") if lengths[i] >= SHINGLE_WORDS]
+    classes, order = [], [i for i in np.argsort(sizes, kind="stable") if sizes[i] >= SHINGLE_WORDS]
     while order:
-        shortest = lengths[order[0]]
-        group = np.array([i for i in order if lengths[i] <= shortest + shortest // LENGTH_STEP])
+        shortest = sizes[order[0]]
+        group = np.array([i for i in order if sizes[i] <= shortest + shortest // LENGTH_STEP])
         order = order[len(group) :]
-        classes.append(_Class(int(min(4096, round(lengths[group].mean()))), group, prints[group]))
+        classes.append(_Class(int(round(sizes[group].mean())), owner[group], offsets[group], prints[group]))
     return items, classes, np.unique(shingles)
 
 
 def _candidates(words: Words, found: _Class, sums: tuple[np.ndarray, np.ndarray], marks: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(row, first word of the window, item) for all windows with marked words that are within the radius of an item."""
+    """(row, first word of the item, item) for all windows with marked words that are within the radius of an item or a piece."""
     last = np.maximum(words.bounds[1:] - found.length, words.bounds[:-1])
     row = np.repeat(np.arange(len(last)), np.diff(words.bounds))
     starts = np.arange(len(words.hashes))
@@ -128,9 +134,9 @@ def _candidates(words: Words, found: _Class, sums: tuple[np.ndarray, np.ndarray]
         pairs.append(window[near] * len(found.items) + item[near])
     window, item = np.divmod(np.unique(np.concatenate(pairs)), len(found.items))
     # Neighbouring windows find the same item: one of each run of windows stands for them.
-    spots = {(int(row[w]), int(found.items[i]), int(starts[w]) // found.length): int(starts[w]) for w, i in zip(window, item, strict=True)}
-    for (at, item, _), start in spots.items():
-        yield at, start, item
+    spots = {(int(row[w]), int(i), int(starts[w]) // found.length): int(starts[w]) for w, i in zip(window, item, strict=True)}
+    for (at, i, _), start in spots.items():
+        yield at, start - int(found.offsets[i]), int(found.items[i])
 
 
 def _best_alignment(shingles: np.ndarray, item: _Item) -> tuple[float, int]:
@@ -165,7 +171,9 @@ def _search(column: pa.Array, items: list[_Item], classes: list[_Class], known:
     best: list[dict[int, tuple[float, int]]] = [{} for _ in hits]
     for found in classes:
         for row, start, at in _candidates(words, found, sums, marks):
-            item, slack = items[at], found.length
+            item = items[at]
+            # Before a later piece, a part of the item may be missing or something added.
+            slack = found.length + (item.length // 4 if item.length > PIECE_WORDS else 0)
             first = max(0, start - int(words.bounds[row]) - slack)
             run = shingles[bounds[row] + first : min(bounds[row + 1], bounds[row] + first + item.length + 2 * slack)]
             similarity, offset = _best_alignment(run, item)
