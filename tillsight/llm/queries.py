@@ -12,6 +12,8 @@ from tillsight.llm import decontaminate, fuzzy_lines, mixing, quality, sharding,
 from tillsight.llm import near_documents as near
 from tillsight.llm import near_vectors as vectors
 from tillsight.llm.durable import shared_folder
+from tillsight.llm.main_text import main_text
+from tillsight.llm.whitening import whiten
 
 HOME = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -91,3 +93,13 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``embeddings``, one row per vector."""
     return vectors.near_vectors(table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page of ``pages``."""
+    return main_text(table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of ``embeddings`` on the leading components; a deviation beyond 64 bits is null."""
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
