@@ -23,7 +23,7 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,20 +203,35 @@ def read_synced(
     """The incremental target as readers see it: logged batches only, with ``batch_id``.
 
     Only the logged batch folders are listed, so stray files of a run that never
-    committed are not read at all.  ``batch_ids`` narrows the read to some logged
-    batches.  None when no batch is logged.
+    committed are not read at all.  Days that a later batch restates are taken from
+    that batch alone.  ``batch_ids`` narrows the read to some logged batches.  None
+    when no batch is logged.
     """
-    logged = [b.batch_id for b in logged_batches(spark, root, table)]
-    if not logged:
+    batches = logged_batches(spark, root, table)
+    if not batches:
         return None
+    logged = [b.batch_id for b in batches]
     ids = logged if batch_ids is None else [i for i in logged if i in set(batch_ids)]
-    if not ids:
-        return spark.read.option("basePath", _data_root(root, table)).parquet(
-            batch_path(root, table, logged[0])
-        ).where(F.lit(False))
     data_root = _data_root(root, table)
-    paths = [batch_path(root, table, i) for i in ids]
-    return spark.read.option("basePath", data_root).parquet(*paths)
+    paths = [batch_path(root, table, i) for i in ids or logged[:1]]
+    rows = spark.read.option("basePath", data_root).parquet(*paths)
+    return rows.where(_still_current(batches)) if ids else rows.where(F.lit(False))
+
+
+def on_days(column: str, days: set[_dt.date | None]) -> Column:
+    """True for rows whose ``column`` falls on one of ``days``; None stands for rows without a time."""
+    day = F.to_date(column)
+    return F.when(day.isNull(), F.lit(None in days)).otherwise(day.isin([d for d in days if d is not None]))
+
+
+def _still_current(batches: list[T.Row]) -> Column:
+    """True for rows that no later batch restates.  Each day is named once, with the last batch that restates it."""
+    last = {(b.day_column, day): b.batch_id for b in batches for day in b.restated_days or ()}
+    current = F.lit(True)
+    for column, batch_id in sorted({(column, batch_id) for (column, _), batch_id in last.items()}):
+        days = {day for (c, day), b in last.items() if (c, b) == (column, batch_id)}
+        current &= (F.col("batch_id") >= batch_id) | ~on_days(column, days)
+    return current
 
 
 def recover_target(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -239,6 +254,8 @@ class PendingBatch:
     column: str
     batch_id: int
     rows: DataFrame
+    restated_days: frozenset[_dt.date | None] | None = None
+    changes: int | None = None
 
 
 @dataclass(frozen=True)
@@ -346,7 +363,7 @@ def _skip_loaded_keys(
 def write_batch(spark: SparkSession, pending: PendingBatch) -> WrittenBatch:
     """Write a pending batch to its folder, counting rows and marks on the way.
 
-    An empty batch leaves nothing behind: the folder this call wrote is removed.  Rows whose
+    An empty batch leaves nothing behind, unless it restates days: the folder this call wrote is removed.  Rows whose
     columns differ from those of earlier batches are rejected before anything is written.
     """
     earlier = read_synced(spark, pending.root, pending.table)
@@ -366,24 +383,30 @@ def write_batch(spark: SparkSession, pending: PendingBatch) -> WrittenBatch:
     )
     stats = observation.get
     rows = int(stats["rows"])
-    if rows == 0:
+    if rows == 0 and pending.restated_days is None:
         remove_own_output(spark, path)
     return WrittenBatch(pending, rows, stats.get("min_mark"), stats.get("max_mark"))
 
 
 def commit_batch(spark: SparkSession, written: WrittenBatch) -> None:
-    """Log a written batch, which makes it visible; an empty batch is not logged."""
-    if written.rows == 0:
-        return
+    """Log a written batch, which makes it visible; an empty batch is not logged unless it restates days."""
     pending = written.pending
-    log_row = spark.range(1).select(
-        F.lit(pending.batch_id).cast("int").alias("batch_id"),
-        F.lit(written.rows).cast("long").alias("rows"),
-        ntz_literal(written.min_mark).alias("min_mark"),
-        ntz_literal(written.max_mark).alias("max_mark"),
-        ntz_literal(_logged_at(spark)).alias("logged_at"),
+    if written.rows == 0 and pending.restated_days is None:
+        return
+    logged_at = _dt.datetime.fromisoformat(_logged_at(spark))
+    days = pending.restated_days
+    log_row = (
+        pending.batch_id,
+        written.rows,
+        written.min_mark,
+        written.max_mark,
+        logged_at,
+        pending.column if days is not None else None,
+        sorted(days, key=lambda day: day or _dt.date.min) if days is not None else None,
+        pending.changes,
     )
-    log_row.write.mode("append").parquet(_batch_log_path(pending.root, pending.table))
+    log = spark.createDataFrame([log_row], BATCH_LOG_SCHEMA).coalesce(1)
+    log.write.mode("append").parquet(_batch_log_path(pending.root, pending.table))
 
 
 def incremental_sync(
@@ -396,11 +419,17 @@ def incremental_sync(
     lookback: _dt.timedelta | None = None,
     prune_batches: bool = False,
     freeze: bool = False,
+    catalog_table: str | None = None,
 ) -> SyncResult:
-    """One incremental run: choose, write, then log the batch.  See ``prepare_batch``."""
+    """One incremental run: choose, write, then log the batch.  See ``prepare_batch``.
+
+    With ``catalog_table`` the finished batches are also readable under that name (``publish_batches``).
+    """
     pending = prepare_batch(spark, source, root, table, column, key, lookback, prune_batches, freeze)
     written = write_batch(spark, pending)
     commit_batch(spark, written)
+    if catalog_table is not None:
+        publish_batches(spark, root, table, catalog_table)
     return SyncResult(
         written.pending.batch_id if written.rows else None,
         written.rows,
@@ -408,6 +437,52 @@ def incremental_sync(
     )
 
 
+def publish_batches(spark: SparkSession, root: str, table: str, name: str) -> None:
+    """Make the logged batches of an incremental target readable as catalog table ``name``.
+
+    The named table is external and partitioned by ``batch_id``; a batch becomes readable when its partition is added,
+    which happens here, after its log row.  A batch that was written but never logged has no partition, whatever lies in
+    its folder.  Batches that an earlier, stopped run logged but did not publish are added too.  Nothing is copied.
+
+    A partition cannot hide single days of an earlier one, so targets with restated days are refused; read those with
+    ``read_synced``.  So is a name that belongs to another table.
+    """
+    batches = logged_batches(spark, root, table)
+    if any(b.restated_days for b in batches):
+        raise ValueError(f"{table} has restated days, which a table of batches cannot show")
+    if not batches:
+        return
+    data_root = _data_root(root, table)
+    if not spark.catalog.tableExists(name):
+        schema = read_synced(spark, root, table).schema
+        columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (batch_id) LOCATION {_text(data_root)}")
+    elif not _lies_at(spark, name, data_root):
+        raise ValueError(f"{name} is another table; refusing to add batches of {table} to it")
+    shown = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    new = [b.batch_id for b in batches if f"batch_id={b.batch_id}" not in shown]
+    if new:
+        partitions = " ".join(
+            f"PARTITION (batch_id={i}) LOCATION {_text(batch_path(root, table, i))}" for i in new
+        )
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    spark.catalog.refreshTable(name)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _lies_at(spark: SparkSession, name: str, path: str) -> bool:
+    """True when catalog table ``name`` is kept in folder ``path``."""
+    facts = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return facts.get("Location", "").removeprefix("file:").rstrip("/") == path.removeprefix("file:").rstrip("/")
+
+
 # --------------------------------------------------------------------------- all tables
 
 
@@ -444,7 +519,8 @@ def replicate(
     else:
         report = [refresh(table) for table in full]
     for table, column in incremental.items():
-        result = incremental_sync(spark, sources[table], root, table, column, freeze=freeze)
+        name = f"{database}.{table}" if database else None
+        result = incremental_sync(spark, sources[table], root, table, column, freeze=freeze, catalog_table=name)
         report.append((table, "incremental", result.rows, result.watermark))
     return spark.createDataFrame(report, REPLICATION_SCHEMA)
 

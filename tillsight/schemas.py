@@ -58,6 +58,16 @@ DOWNLOAD_LOG_SCHEMA = T.StructType(
 )
 """One row per finished download; a download is visible only once logged."""
 
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("deleted", T.BooleanType()),
+        *TRANSACTION_SCHEMA.fields,
+    ]
+)
+"""The feed of changes made to sales after they were recorded: how the sale looks now, or that it was removed."""
+
 BATCH_LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.IntegerType()),
@@ -65,9 +75,16 @@ BATCH_LOG_SCHEMA = T.StructType(
         T.StructField("min_mark", T.TimestampNTZType()),
         T.StructField("max_mark", T.TimestampNTZType()),
         T.StructField("logged_at", T.TimestampNTZType()),
+        T.StructField("day_column", T.StringType()),
+        T.StructField("restated_days", T.ArrayType(T.DateType())),
+        T.StructField("changes", T.LongType()),
     ]
 )
-"""One row per committed incremental batch of a replication target."""
+"""One row per committed incremental batch of a replication target.
+
+A batch may restate whole days (of ``day_column``, NULL for rows without a time): it holds all rows of these days, and
+those of earlier batches no longer count.  ``changes`` counts the changed keys that the batch carried over.
+"""
 
 VERSION_LOG_SCHEMA = T.StructType(
     [

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillsight.schemas import DOWNLOAD_LOG_SCHEMA, SNAPSHOT_SCHEMA, TRANSACTION_SCHEMA
+from tillsight.schemas import CHANGE_SCHEMA, DOWNLOAD_LOG_SCHEMA, SNAPSHOT_SCHEMA, TRANSACTION_SCHEMA
 
 DECLARED = {
     "sales_transactions": TRANSACTION_SCHEMA,
+    "sales_transactions_changes": CHANGE_SCHEMA,
     "sales_transactions_raw": SNAPSHOT_SCHEMA,
     "download_log": DOWNLOAD_LOG_SCHEMA,
 }
