@@ -15,7 +15,8 @@ JOBS = [
     "latest_hourly_counts", "sales_report", "dashboard_tables", "generate_transactions",
     "snapshot_labels", "payment_share_fixed_denominator", "read_snapshot", "read_latest_snapshot",
     "stamp_snapshot", "load_or_ingest", "high_watermark", "incremental_extract", "next_download_id",
-    "latest_download_id",
+    "latest_download_id", "franchise_scorecard", "revenue_cube", "customer_retention",
+    "clean_transactions", "forecast_store_revenue",
 ]
 
 

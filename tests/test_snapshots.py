@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
+from collections import Counter
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from tillsight.plans import snapshots as snap
-from tillsight.plans import folder_jobs, reports
+from tillsight.plans import folder_jobs, replication, reports
+from tillsight.plans.capture import capture_table
+from tillsight.schemas import DOWNLOAD_LOG_SCHEMA, TRANSACTION_COLUMNS
 
 
 def _ids(df):
@@ -130,3 +136,42 @@ def test_downloads_kept_as_plain_files_stay_readable_after_an_ingest(spark, data
     after = {r.download_id: r.transactions for r in snap.list_snapshots(spark, store).collect()}
     assert after == before | {new: before[2]}
     assert snap.read_snapshot(spark, store, 2).exceptAll(snap.read_snapshot(spark, given, 2)).isEmpty()
+
+
+def test_a_store_of_two_single_files_takes_downloads(spark, data_dir, tmp_path):
+    given = f"{data_dir}/sf0.001"
+    for name in ("sales_transactions_raw", "download_log"):
+        shutil.copy(f"{given}/{name}.parquet", tmp_path / f"{name}.parquet")
+    store = folder_jobs.given_store(str(tmp_path))
+    before = {r.download_id: r.transactions for r in snap.list_snapshots(spark, store).collect()}
+    tx = fx.transactions(spark)
+    assert snap.ingest_snapshot(spark, tx, store, at="2025-07-01 00:00:00") == 6
+    assert snap.ingest_snapshot(spark, tx.limit(2), store, at="2025-07-02 00:00:00") == 7
+    assert {r.download_id: r.transactions for r in snap.list_snapshots(spark, store).collect()} == before | {6: 6, 7: 2}
+    assert snap.read_latest_snapshot(spark, store).count() == 2
+
+
+def test_a_history_file_with_an_empty_log_file_gets_a_first_download(spark, data_dir, tmp_path):
+    empty = spark.createDataFrame([], DOWNLOAD_LOG_SCHEMA)
+    shutil.copy(f"{data_dir}/sf0.001/sales_transactions_raw.parquet", tmp_path / "history")
+    pq.write_table(empty.toArrow(), tmp_path / "log")
+    store = snap.SnapshotStore(str(tmp_path / "history"), str(tmp_path / "log"))
+    tx = fx.transactions(spark)
+    for _ in range(2):
+        assert snap.load_or_ingest(spark, tx, store).count() == 6
+    assert snap.logged_ids(spark, store) == [1]
+
+
+def test_one_read_feeds_the_store_and_the_replica(spark, work):
+    store = snap.SnapshotStore.at(f"{work}/store")
+    states = [fx.HAND_ROWS[:3], fx.HAND_ROWS]
+    for number, rows in enumerate(states, start=1):
+        captured = capture_table(spark, fx.transactions(spark, rows), store, f"{work}/replica", "sales")
+        assert (captured.download_id, captured.synced.batch_id) == (number, number)
+    for number, rows in enumerate(states, start=1):
+        kept = snap.read_snapshot(spark, store, number).select(*TRANSACTION_COLUMNS).collect()
+        assert Counter(map(tuple, kept)) == Counter(rows)
+    mark = max(row[3] for row in states[0])
+    replica = replication.read_synced(spark, f"{work}/replica", "sales").collect()
+    newer = [row for row in states[1] if row[3] > mark]
+    assert Counter(tuple(r)[:10] for r in replica if r.batch_id == 2) == Counter(newer)

@@ -8,9 +8,11 @@ are the entry points a scheduler calls; the logic lives in the operator modules.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import generate, sales, scorecards
+from tillsight.operators import cleaning, forecast, generate, sales, scorecards
 from tillsight.plans import replication, reports
 from tillsight.plans import snapshots as snap
 from tillsight.sources.tables import read_table, table_path
@@ -48,6 +50,18 @@ def next_transaction_id(spark: SparkSession, folder: str) -> DataFrame:
     return sales.next_transaction_id(_tx(spark, folder))
 
 
+def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_transactions(_tx(spark, folder))
+
+
+def forecast_store_revenue(
+    spark: SparkSession, folder: str, start: str = "2024-01-01", until: str = "2025-06-03", days: int = 28
+) -> DataFrame:
+    return forecast.forecast_store_revenue(
+        _tx(spark, folder), _dt.date.fromisoformat(start), _dt.date.fromisoformat(until), days
+    )
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sales.table_row_counts(
         {name: read_table(spark, folder, name) for name in sales.SOURCE_TABLES}

@@ -13,6 +13,10 @@ copy written by a run that stopped before its log row stays invisible and is
 replaced by the next download that takes its id.  One writer per store is
 assumed; concurrent writers need a transactional table format.
 
+A store may begin as two plain files, say an export of an older system.  Nothing can be
+added to a file, so later downloads and log rows go to folders beside them, named like
+the files with ``.later`` at the end, and readers take both.
+
 Reads of one download filter on ``download_id`` with a literal, so Spark prunes
 the scan to that download's partition folder.
 """
@@ -32,7 +36,7 @@ from tillsight.schemas import (
     SNAPSHOT_SCHEMA,
     TRANSACTION_COLUMNS,
 )
-from tillsight.sources.fs import has_data_files, path_exists, visible_children
+from tillsight.sources.fs import has_data_files, is_single_file, path_exists, visible_children
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,24 @@ def init_store(spark: SparkSession, store: SnapshotStore) -> None:
         spark.createDataFrame([], DOWNLOAD_LOG_SCHEMA).write.mode("ignore").parquet(store.log)
 
 
+def _growing(spark: SparkSession, path: str) -> str:
+    """The folder that takes new data of the table at ``path``: ``path`` itself, or one beside it if that is a file."""
+    path = path.rstrip("/")
+    return f"{path}.later" if is_single_file(spark, path) else path
+
+
+def _plain_and_partitioned(spark: SparkSession, store: SnapshotStore) -> tuple[list[str], list[str]]:
+    """The history's plain files, and its folders of one download each."""
+    files, folders = [], []
+    for path in dict.fromkeys((store.history, _growing(spark, store.history))):
+        if is_single_file(spark, path):
+            files.append(path)
+        elif has_data_files(spark, path):
+            more_files, more_folders = visible_children(spark, path)
+            files, folders = files + more_files, folders + more_folders
+    return files, folders
+
+
 def read_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """All stored rows, logged or not, with the declared twelve-column schema.
 
@@ -72,23 +94,28 @@ def read_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     files when it finds partition folders, so the two are read apart.  A download with a folder of its own has
     replaced any unlogged rows of that id in the plain files.
     """
-    if not has_data_files(spark, store.history):
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    files, folders = _plain_and_partitioned(spark, store)
     reader = spark.read.schema(SNAPSHOT_SCHEMA)
-    files, folders = visible_children(spark, store.history)
-    if files and folders:
-        later = reader.option("basePath", store.history).parquet(*folders).select(*SNAPSHOT_COLUMNS)
+    parts = []
+    if files:
         replaced = [int(f.rsplit("=", 1)[1]) for f in folders]
-        plain = spark.read.schema(SNAPSHOT_SCHEMA).parquet(*files).where(~F.col("download_id").isin(replaced))
-        return plain.select(*SNAPSHOT_COLUMNS).unionByName(later)
-    return reader.parquet(store.history).select(*SNAPSHOT_COLUMNS)
+        plain = reader.parquet(*files)
+        parts.append(plain.where(~F.col("download_id").isin(replaced)) if replaced else plain)
+    if folders:
+        base = folders[0].rsplit("/", 1)[0]
+        parts.append(spark.read.schema(SNAPSHOT_SCHEMA).option("basePath", base).parquet(*folders))
+    if not parts:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    parts = [part.select(*SNAPSHOT_COLUMNS) for part in parts]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def read_log(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """The download log; empty when the store has none."""
-    if not has_data_files(spark, store.log):
+    paths = [p for p in dict.fromkeys((store.log, _growing(spark, store.log))) if has_data_files(spark, p)]
+    if not paths:
         return spark.createDataFrame([], DOWNLOAD_LOG_SCHEMA)
-    return spark.read.schema(DOWNLOAD_LOG_SCHEMA).parquet(store.log)
+    return spark.read.schema(DOWNLOAD_LOG_SCHEMA).parquet(*paths)
 
 
 def logged_ids(spark: SparkSession, store: SnapshotStore) -> list[int]:
@@ -152,12 +179,12 @@ def ingest_snapshot(
     at_text = iso_text(at) if at is not None else _now(spark)
     download_id = (_latest_logged(spark, store) or 0) + 1
     stamped = stamp_snapshot(source, download_id, at_text).drop("download_id")
-    target = f"{store.history.rstrip('/')}/download_id={download_id}"
+    target = f"{_growing(spark, store.history)}/download_id={download_id}"
     stamped.write.mode("overwrite").parquet(target)
     log_row = spark.range(1).select(
         F.lit(download_id).cast("int").alias("download_id"), ntz_literal(at_text).alias("downloaded_at")
     )
-    log_row.write.mode("append").parquet(store.log)
+    log_row.write.mode("append").parquet(_growing(spark, store.log))
     return download_id
 
 

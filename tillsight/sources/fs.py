@@ -6,11 +6,11 @@ write to (local disk, HDFS, object stores), not only the driver's own disk.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 #: Streams pass over files that are this much older than the newest one seen; late files must load too.
 ANY_FILE_AGE = "36500d"
 
-from pyspark.sql import SparkSession
-
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -24,6 +24,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a file, or a folder holding at least one visible data file."""
     fs, p = _fs_and_path(spark, path)
