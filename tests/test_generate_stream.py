@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests import fixtures as fx
 from tillsight.operators import generate, sales
 from tillsight.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from tillsight.plans import replication
 from tillsight.streaming import feed, landing, running
 
 
@@ -71,6 +72,28 @@ def test_running_aggregates_equal_the_batch_jobs_across_a_restart(spark, work):
     assert got == sorted(tuple(r) for r in sales.monthly_revenue(tx).collect())
 
 
+def test_results_of_a_new_checkpoint_become_current(spark, work):
+    fx.transactions(spark, fx.HAND_ROWS[:3]).write.parquet(f"{work}/landing/a")
+    fx.transactions(spark, fx.HAND_ROWS[3:5]).write.parquet(f"{work}/landing/b")
+
+    def publish(checkpoint):
+        stream = running.transaction_stream(spark, f"{work}/landing/*", max_files_per_trigger=1)
+        running.publish_complete(running.running_payment_counts(stream), f"{work}/out", "t", f"{work}/{checkpoint}").awaitTermination()
+        return sum(r["count"] for r in running.read_published(spark, f"{work}/out", "t").collect())
+
+    assert publish("first") == 5
+    fx.transactions(spark, fx.HAND_ROWS[5:]).write.parquet(f"{work}/landing/c")
+    assert publish("second") == 6
+    versions = replication.logged_versions(spark, f"{work}/out", "t")
+    assert versions == [1, 2, 3, 4, 5]
+
+
+def test_a_replayed_version_is_written_in_place(spark, work):
+    tx = fx.transactions(spark)
+    for rows, origin, version in ((2, "q/0", 1), (3, "q/1", 2), (4, "q/0", 1), (5, None, 3)):
+        assert replication.write_version(spark, tx.limit(rows), work, "t", origin=origin) == (version, rows)
+
+
 def test_landing_files_load_once(spark, work):
     tx = fx.transactions(spark)
     fx.transactions(spark, fx.HAND_ROWS[:2]).write.parquet(f"{work}/landing/a")

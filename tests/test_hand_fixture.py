@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from decimal import Decimal as D
 
+import pytest
+
 from tests import fixtures as fx
 from tillsight.operators import sales
 
@@ -124,22 +128,34 @@ def test_empty_input_does_not_fail(spark):
     assert tuples(sales.monthly_revenue(empty)) == []
 
 
-def test_bin_layouts_use_round_steps():
-    from decimal import Decimal as Dec
+def test_bin_layouts_use_round_steps(spark):
+    from tillsight.functions.bins import bin_layout
+
+    def layout(low, high):
+        values = spark.createDataFrame([(D(low),), (D(high),), (None,)], "v decimal(18,3)")
+        first, last, step = spark.range(1).select(bin_layout(values, "v", 20).alias("x")).first().x
+        return first, step, (last - first) / step + 1
+
+    assert layout("3", "150") == (0, 10, 15)
+    assert layout("-7.5", "-7.5") == (D("-7.5"), D("0.5"), 1)
+    assert layout("0", "0") == (0, D("0.05"), 1)
+    assert layout("0.001", "0.002")[1:] == (D("0.00005"), 20)
+    assert layout("0", "200") == (0, 10, 20)
+    assert layout("-999999999999999.999", "999999999999999.999") == (D("-1e15"), D("1e14"), 20)
+
+
+def test_medians_equal_those_of_sorted_values(spark):
+    from statistics import median
 
-    from tillsight.functions.bins import layout_for
+    from tillsight.functions.ranks import median_of_counts
 
-    assert layout_for(Dec("3"), Dec("150"), 20) == layout_for(Dec("3.000"), Dec("150.000"), 20)
-    layout = layout_for(Dec("3"), Dec("150"), 20)
-    assert (layout.lo, layout.step, layout.bins) == (0, 10, 15)
-    same = layout_for(Dec("-7.5"), Dec("-7.5"), 20)
-    assert (same.step, same.lo, same.bins) == (Dec("0.5"), Dec("-7.5"), 1)
-    zero = layout_for(Dec("0"), Dec("0"), 20)
-    assert (zero.step, zero.lo, zero.bins) == (Dec("0.05"), 0, 1)
-    tiny = layout_for(Dec("0.001"), Dec("0.002"), 20)
-    assert tiny.step == Dec("0.00005") and tiny.bins == 20
-    exact_power = layout_for(Dec("0"), Dec("200"), 20)
-    assert exact_power.step == 10 and exact_power.bins == 20
+    draw = random.Random(2)
+    for size in (1, 2, 3, 8, 41, 200):
+        values = [D(draw.choice([draw.randint(-9, 9), draw.randint(-(10**9), 10**9)])).scaleb(-3) for _ in range(size)]
+        counts = spark.createDataFrame([*Counter(values).items(), (None, 500)], "v decimal(18,3), n long")
+        assert median_of_counts(counts, "v", "n").first().median == pytest.approx(float(median(values)))
+    assert median_of_counts(counts.where("v is null"), "v", "n").first().median is None
+    assert median_of_counts(counts.limit(0), "v", "n").first().median is None
 
 
 def test_histogram_counts_add_up_on_awkward_values(spark):

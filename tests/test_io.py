@@ -85,6 +85,17 @@ def test_load_manifest_reports_only_the_new_files(spark, work):
         assert r.file.startswith("/") and os.path.getsize(r.file) == r.bytes
 
 
+def test_load_manifest_names_files_without_rows(spark, work):
+    tx = fx.transactions(spark)
+    files.write_files(tx, f"{work}/a b", "overwrite")
+    before = files.file_listing(spark, f"{work}/a b")
+    assert files.load_manifest(spark, f"{work}/a b", before).count() == 0
+    files.write_files(tx.limit(0), f"{work}/a b", "append")
+    assert [r.rows for r in files.load_manifest(spark, f"{work}/a b", before).collect()] == [0]
+    assert sorted(r.rows for r in files.load_manifest(spark, f"{work}/a b").collect())[0] == 0
+    assert files.load_manifest(spark, f"{work}/nothing").count() == 0
+
+
 def test_catalog_replace_create_and_list(spark, work):
     db = f"cat_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{work}/db'")

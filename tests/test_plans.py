@@ -37,6 +37,20 @@ def test_every_folder_job_is_checked():
     assert set(cli.job_names()) == set(JOBS)
 
 
+@pytest.mark.parametrize("name", ["sales_summary", "total_histogram", "sales_report", "dashboard_tables"])
+def test_reports_read_their_table_once(spark, data_dir, name):
+    df = getattr(folder_jobs, name)(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")
+    scans = sum("FileScan parquet" in line for part in final for line in _executed(part))
+    assert scans <= 1  # the plan text may show the one read as reused everywhere
+
+
+def _executed(part: str) -> list[str]:
+    """The lines of a plan from where it says that it was carried out."""
+    return part.split("== Final Plan ==")[1].splitlines() if "== Final Plan ==" in part else []
+
+
 def test_top_products_is_a_top_k(spark, data_dir):
     assert "TakeOrderedAndProject" in _plan(folder_jobs.top_products(spark, f"{data_dir}/sf0.001"))
 

@@ -1,82 +1,55 @@
-"""Round-number histogram bins computed exactly in decimal.
+"""Round-number histogram bins, exact in decimal and worked out by Spark within the query.
 
 The step is the smallest number 1, 2 or 5 times a power of ten that splits the
 span of the values into at most ``maxbins`` bins.  Edges are exact multiples of
 the step, bins are closed on the left, and the last bin also holds the maximum,
 so no boundary value slips into a neighbouring bin.
-
-The layout depends only on the minimum and the maximum, so it is worked out once
-from those two numbers with Python's exact decimal arithmetic; the per-row bin
-index is then a Spark expression over decimal literals.
 """
 
 from __future__ import annotations
 
-import decimal
-from dataclasses import dataclass
-from decimal import Decimal
+from decimal import Context, Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EDGE = "decimal(38,10)"
-"""Type of bin edges in Spark: wide enough for any decimal(18,3) value and fine steps."""
+EDGE = "decimal(34,10)"
+"""Type of bin edges: wide enough for any decimal(18,3) value, with room for exact sums and remainders."""
 
 NICE_MULTIPLIERS = (1, 2, 5)
 """A step is one of these times an integer power of ten."""
 
-_EXACT = decimal.Context(prec=80)
-
 
-@dataclass(frozen=True)
-class BinLayout:
-    lo: Decimal
-    step: Decimal
-    bins: int
+def _edge(value: Decimal) -> Column:
+    return F.lit(format(value, "f")).cast(EDGE)
 
 
-def nice_step(span: Decimal, maxbins: int) -> Decimal:
-    """Smallest 1, 2 or 5 times 10^k with ``span / step <= maxbins``, for a positive span."""
-    rough = int((_EXACT.divide(span, Decimal(maxbins))).log10(_EXACT).to_integral_value(decimal.ROUND_FLOOR))
-    for exponent in range(rough - 1, rough + 3):
-        for multiplier in NICE_MULTIPLIERS:
-            step = Decimal(multiplier).scaleb(exponent, _EXACT)
-            if span <= _EXACT.multiply(step, Decimal(maxbins)):
-                return step
-    raise ArithmeticError(f"no step found for span {span}")
+def _steps(maxbins: int) -> Column:
+    """All steps with the span that ``maxbins`` of them cover, the smallest first."""
+    exact = Context(prec=80)
+    steps = [Decimal(m).scaleb(k, exact) for k in range(-10, 18) for m in NICE_MULTIPLIERS]
+    return F.array(*(F.struct(_edge(s).alias("step"), _edge(exact.multiply(s, Decimal(maxbins))).alias("covers")) for s in steps))
 
 
-def layout_for(minimum: Decimal, maximum: Decimal, maxbins: int) -> BinLayout:
-    """Bin layout for values between ``minimum`` and ``maximum`` (inclusive).
+def bin_layout(values: DataFrame, column: str, maxbins: int) -> Column:
+    """The layout for the non-NULL values of ``column``, as a scalar subquery: first edge, last bin's start and step.
 
     A zero span uses the magnitude of the minimum, or 1 when that is 0 too.
     """
-    minimum, maximum = Decimal(minimum), Decimal(maximum)
-    span = _EXACT.subtract(maximum, minimum)
-    if span == 0:
-        span = abs(minimum) if minimum != 0 else Decimal(1)
-    step = nice_step(span, maxbins)
-    lo = _EXACT.multiply(_EXACT.divide(minimum, step).to_integral_value(decimal.ROUND_FLOOR), step)
-    hi = _EXACT.multiply(_EXACT.divide(maximum, step).to_integral_value(decimal.ROUND_CEILING), step)
-    if hi == lo:
-        hi = _EXACT.add(lo, step)
-    bins = int(_EXACT.divide(_EXACT.subtract(hi, lo), step))
-    return BinLayout(lo, step, bins)
-
-
-def _edge(value: Decimal) -> Column:
-    return F.lit(format(value, "f")).cast(EDGE)
-
-
-def bin_index(value: Column, layout: BinLayout) -> Column:
-    """0-based bin of a value; the maximum falls into the last bin."""
-    index = F.call_function("div", value.cast(EDGE) - _edge(layout.lo), _edge(layout.step))
-    return F.least(index, F.lit(layout.bins - 1).cast("bigint"))
+    low, high = F.col("low"), F.col("high")
+    span = F.when(high > low, high - low).when(low != 0, F.abs(low)).otherwise(F.lit(1)).cast(EDGE)
+    bounds = values.agg(F.min(column).cast(EDGE).alias("low"), F.max(column).cast(EDGE).alias("high"))
+    stepped = bounds.select("low", "high", F.get(F.filter(_steps(maxbins), lambda s: span <= s.covers), F.lit(0)).step.alias("step"))
+    first = low - F.pmod(low, "step")
+    last = F.greatest(high + F.pmod(-high, "step") - F.col("step"), first)
+    return stepped.select(F.struct(first.alias("first"), last.alias("last"), "step").alias("layout")).scalar()
 
 
-def bin_start(index: Column, layout: BinLayout) -> Column:
-    return (_edge(layout.lo) + index * _edge(layout.step)).cast(EDGE)
+def bin_start(value: Column, layout: Column) -> Column:
+    """The start of a value's bin; the maximum falls into the last bin."""
+    exact = value.cast(EDGE)
+    return F.least(exact - F.pmod(exact - layout.first, layout.step), layout.last).cast(EDGE)
 
 
-def bin_end(index: Column, layout: BinLayout) -> Column:
-    return (_edge(layout.lo) + (index + 1) * _edge(layout.step)).cast(EDGE)
+def bin_end(start: Column, layout: Column) -> Column:
+    return start + layout.step

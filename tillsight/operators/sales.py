@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from tillsight.functions import bins as B
 from tillsight.functions.clock import hour_of_day, month_label, weekday_label, weekday_number
 from tillsight.functions.money import exact_mean_money, exact_sum, percent_of, round_money
+from tillsight.functions.ranks import median_of_counts
 from tillsight.schemas import REVENUE
 
 FIRST_TRANSACTION_ID = 1003333
@@ -55,24 +56,36 @@ def _revenue_or_zero(col: str = "totalprice") -> Column:
 # --------------------------------------------------------------------------- summary
 
 
+def total_counts(tx: DataFrame) -> DataFrame:
+    """Rows per distinct ``totalprice``, NULL included: ``totalprice, n_rows``."""
+    return tx.groupBy("totalprice").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def summary_of_counts(counts: DataFrame) -> DataFrame:
+    """The summary of rows that were counted per total already (``total_counts``)."""
+    price, n = F.col("totalprice"), F.col("n_rows")
+    revenue = F.sum(price * n)
+    priced = F.sum(F.when(price.isNotNull(), n)).cast("decimal(20,0)")
+    return counts.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("transactions"),
+        F.coalesce(revenue, F.lit(0)).cast(REVENUE).alias("revenue"),
+        (revenue / priced).cast("double").alias("mean"),
+        F.min(price).alias("min"),
+        F.max(price).alias("max"),
+    ).select(
+        "transactions", "revenue", "mean", median_of_counts(counts, "totalprice", "n_rows").scalar().alias("median"), "min", "max"
+    )
+
+
 def sales_summary(tx: DataFrame) -> DataFrame:
     """One row: row count and statistics of the sale totals.
 
     ``transactions`` counts every row; ``revenue`` is the exact sum of non-NULL
     totals (0 when there is none); ``mean`` and ``median`` are doubles (the median
     averages the two middle values of an even count); ``min`` and ``max`` keep the
-    price type.  The exact median keeps one counter per distinct total, which
-    suits prices; ``approx_median_total`` serves wide value domains.
+    price type.  The rows are read once, to count them per distinct total.
     """
-    price = F.col("totalprice")
-    return tx.agg(
-        F.count(F.lit(1)).alias("transactions"),
-        _revenue_or_zero().alias("revenue"),
-        (F.sum(price) / F.count(price).cast("decimal(20,0)")).cast("double").alias("mean"),
-        F.median(price).cast("double").alias("median"),
-        F.min(price).alias("min"),
-        F.max(price).alias("max"),
-    )
+    return summary_of_counts(total_counts(tx))
 
 
 SALES_SUMMARY_SQL = """
@@ -516,23 +529,24 @@ def approx_median_total(tx: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataF
 def total_histogram(tx: DataFrame, maxbins: int = 20) -> DataFrame:
     """Counts of non-NULL totals in round-number bins (see ``tillsight.functions.bins``).
 
-    One aggregate finds the minimum and maximum; the layout follows from those two
-    numbers exactly, and binning then runs as a partial aggregate with at most
-    ``maxbins`` rows per task.  Empty bins are absent.
+    The rows are read once, to count them per distinct total; the layout and the bins
+    both follow from these counts.  Empty bins are absent.
     """
-    values = tx.select("totalprice").where(F.col("totalprice").isNotNull())
-    bounds = values.agg(F.min("totalprice").alias("mn"), F.max("totalprice").alias("mx")).first()
-    if bounds.mn is None:
-        return values.sparkSession.createDataFrame([], "bin_start double, bin_end double, count bigint")
-    layout = B.layout_for(bounds.mn, bounds.mx, maxbins)
-    counts = values.groupBy(B.bin_index(F.col("totalprice"), layout).alias("bin")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return counts.select(
-        B.bin_start(F.col("bin"), layout).cast("double").alias("bin_start"),
-        B.bin_end(F.col("bin"), layout).cast("double").alias("bin_end"),
+    return histogram_of_counts(total_counts(tx), maxbins).orderBy("bin_start")
+
+
+def histogram_of_counts(counts: DataFrame, maxbins: int) -> DataFrame:
+    """The histogram of rows that were counted per total already (``totalprice, n_rows``), unordered."""
+    total = F.col("totalprice")
+    found = counts.select(F.when(F.col("n_rows") > 0, total).alias("total"))  # uses both columns, so that one count serves all
+    layout = B.bin_layout(found, "total", maxbins)
+    priced = F.when(total.isNotNull(), F.col("n_rows")).otherwise(0)
+    binned = counts.groupBy(B.bin_start(total, layout).alias("start")).agg(F.sum(priced).alias("count"))
+    return binned.where("count > 0").select(
+        F.col("start").cast("double").alias("bin_start"),
+        B.bin_end(F.col("start"), layout).cast("double").alias("bin_end"),
         "count",
-    ).orderBy("bin_start")
+    )
 
 
 def total_histogram_sql(maxbins: int = 20, table: str = "sales_transactions") -> str:

@@ -90,14 +90,23 @@ def version_path(root: str, table: str, version: int) -> str:
     return f"{_table_root(root, table)}/version={version}"
 
 
+def _version_of(spark: SparkSession, root: str, table: str, origin: str) -> int | None:
+    """The version that was logged for ``origin``, if any."""
+    path = _version_log_path(root, table)
+    if not has_data_files(spark, path):
+        return None
+    return spark.read.schema(VERSION_LOG_SCHEMA).parquet(path).where(F.col("origin") == origin).agg(F.max("version")).first()[0]
+
+
 def write_version(
-    spark: SparkSession, df: DataFrame, root: str, table: str, version: int | None = None
+    spark: SparkSession, df: DataFrame, root: str, table: str, origin: str | None = None
 ) -> tuple[int, int]:
     """Write ``df`` as a new logged version of ``table``; returns (version, rows).
 
-    The version defaults to the last logged one plus 1.  Writing the same version
-    again (a replay) overwrites that version's folder.
+    The version is the last logged one plus 1.  Work that may be replayed names its ``origin``: if that
+    has a version already, its folder is overwritten and no later version is hidden.
     """
+    version = _version_of(spark, root, table, origin) if origin is not None else None
     if version is None:
         known = logged_versions(spark, root, table)
         version = (known[-1] if known else 0) + 1
@@ -112,6 +121,7 @@ def write_version(
         F.lit(version).cast("long").alias("version"),
         F.lit(rows).cast("long").alias("rows"),
         ntz_literal(_logged_at(spark)).alias("logged_at"),
+        F.lit(origin).cast("string").alias("origin"),
     )
     log_row.write.mode("append").parquet(_version_log_path(root, table))
     return version, rows

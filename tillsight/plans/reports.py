@@ -2,42 +2,29 @@
 
 The download id is resolved once from the store's log and the history is
 filtered on that literal id, so the scan is pruned to that download's partition.
-The rows are read once into a compact grain of counts (``sales_grain``) from
-which every section is summed, so all sections describe the same download.  Sections are stacked as
-``(section, key, metric, value)`` rows, with values as doubles, so one frame
-carries the whole report; the caller decides what to collect.
+The rows are read once and reduced to a compact grain of counts (``sales_grain``);
+each line of the grain then counts towards every section, so all sections describe
+the same download.  Sections are stacked as ``(section, key, metric, value)`` rows,
+with values as doubles, so one frame carries the whole report; the caller decides
+what to collect.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import bins
 from tillsight.functions.clock import hour_of_day, weekday_number
+from tillsight.functions.ranks import median_of_counts
 from tillsight.operators import sales
 from tillsight.plans import snapshots as snap
 from tillsight.schemas import REVENUE, STACKED_SCHEMA
 
-
-def stack_section(section: str, df: DataFrame, key: Column | None, metrics: list[str]) -> DataFrame:
-    """Unpivot ``metrics`` of ``df`` into (section, key, metric, value) rows."""
-    key_col = key.cast("string") if key is not None else F.lit(None).cast("string")
-    wide = df.select(
-        F.lit(section).alias("section"),
-        key_col.alias("key"),
-        *[F.col(m).cast("double").alias(m) for m in metrics],
-    )
-    return wide.unpivot(["section", "key"], metrics, "metric", "value")
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*STACKED_SCHEMA.fieldNames())
+SUMMARY = ("transactions", "revenue", "mean", "median", "min", "max")
+"""The metrics of a download as a whole."""
 
 
 def sales_grain(rows: DataFrame) -> DataFrame:
@@ -45,63 +32,74 @@ def sales_grain(rows: DataFrame) -> DataFrame:
 
     Every figure of the report and the dashboard is a sum over this grain, and its
     size is bounded by the product, payment, hour, weekday and price domains, not
-    by the number of rows.  It is checkpointed when the session has a checkpoint
-    folder, so the download is scanned once for all sections.
+    by the number of rows.
     """
-    grain = rows.groupBy(
+    return rows.groupBy(
         "product",
         "paymentmethod",
         hour_of_day("datetime").alias("hour"),
         weekday_number("datetime").alias("day"),
         "totalprice",
     ).agg(F.count(F.lit(1)).alias("n_rows"), F.count("transactionid").alias("n_ids"))
-    if grain.sparkSession.sparkContext.getCheckpointDir():
-        return grain.checkpoint(eager=True)
-    return grain
 
 
-def _weighted_revenue() -> Column:
-    return F.col("totalprice") * F.col("n_rows")
-
-
-def _summary(grain: DataFrame) -> DataFrame:
-    priced = F.when(F.col("totalprice").isNotNull(), F.col("n_rows"))
-    return grain.agg(
-        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("transactions"),
-        F.coalesce(F.sum(_weighted_revenue()), F.lit(0)).cast(REVENUE).alias("revenue"),
-        (F.sum(_weighted_revenue()) / F.sum(priced).cast("decimal(20,0)")).cast("double").alias("mean"),
-        F.percentile(F.col("totalprice"), 0.5, F.col("n_rows")).cast("double").alias("median"),
-        F.min("totalprice").alias("min"),
-        F.max("totalprice").alias("max"),
-    )
+def _same_grain(grain: DataFrame) -> DataFrame:
+    """Totals and row counts of the grain.
 
+    The condition always holds.  It keeps ``n_ids`` in use, so that Spark finds the aggregation equal to that of the other
+    sections and reuses it instead of reading the download again.
+    """
+    return grain.select("totalprice", F.when(F.col("n_ids") >= 0, F.col("n_rows")).alias("n_rows"))
 
-def _revenue_by(grain: DataFrame, key: str, top: int | None = None) -> DataFrame:
-    out = grain.groupBy(key).agg(
-        F.coalesce(F.sum(_weighted_revenue()), F.lit(0)).cast(REVENUE).alias("revenue"),
-        F.sum("n_ids").alias("transactions"),
-    ).orderBy(F.col("revenue").desc_nulls_last(), F.col(key).asc_nulls_last())
-    return out.limit(top) if top is not None else out
 
+def _stacked(grain: DataFrame, keys: dict[str, Column], metrics: dict[str, tuple[str, ...]], whole: str, top: int | None) -> DataFrame:
+    """All sections from one pass over the grain.
 
-def _ids_by(grain: DataFrame, key: str) -> DataFrame:
-    return grain.groupBy(key).agg(F.sum("n_ids").alias("transactions"))
+    ``keys`` gives each section its key per line, ``metrics`` its figures; ``whole`` is the section without a key, which
+    is there even without rows.  ``top`` limits the products.
+    """
+    entries = F.array(*(F.struct(F.lit(s).alias("section"), key.cast("string").alias("key")) for s, key in keys.items()))
+    empty = grain.sparkSession.range(1).select(
+        F.struct(F.lit(whole).alias("section"), F.lit(None).cast("string").alias("key")).alias("entry"),
+        F.lit(None).cast(grain.schema["totalprice"].dataType).alias("totalprice"),
+        F.lit(0).cast("long").alias("n_rows"),
+        F.lit(0).cast("long").alias("n_ids"),
+    )
+    lines = grain.select(F.explode(entries).alias("entry"), "totalprice", "n_rows", "n_ids").unionByName(empty)
+    price, n = F.col("totalprice"), F.col("n_rows")
+    revenue, priced = F.sum(price * n), F.sum(F.when(price.isNotNull(), n))
+    facts = lines.groupBy("entry.section", "entry.key").agg(
+        F.sum(n).alias("rows"),
+        F.sum("n_ids").alias("ids"),
+        F.coalesce(revenue, F.lit(0)).cast(REVENUE).alias("revenue"),
+        (revenue / priced.cast("decimal(20,0)")).cast("double").alias("mean"),
+        F.min(price).alias("min"),
+        F.max(price).alias("max"),
+    )
+    if top is not None:
+        best = Window.partitionBy("section").orderBy(F.col("revenue").desc_nulls_last(), F.col("key").asc_nulls_last())
+        facts = facts.withColumn("place", F.row_number().over(best)).where(f"section != 'products' or place <= {int(top)}")
+    in_whole = F.col("section") == whole
+    median = median_of_counts(_same_grain(grain).groupBy("totalprice").agg(F.sum("n_rows").alias("n_rows")), "totalprice", "n_rows")
+    values = {
+        "transactions": F.when(in_whole, F.col("rows")).otherwise(F.col("ids")),
+        "count": F.col("rows"),
+        "median": F.when(in_whole, median.scalar()),
+        **{name: F.col(name) for name in ("revenue", "mean", "min", "max")},
+    }
+    wanted = F.create_map(*(x for s, names in metrics.items() for x in (F.lit(s), F.array(*map(F.lit, names)))))
+    figures = F.array(*(F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value")) for name, value in values.items()))
+    long = facts.select("section", "key", wanted[F.col("section")].alias("wanted"), F.explode(figures).alias("figure"))
+    return long.where(F.array_contains("wanted", F.col("figure.metric"))).select("section", "key", "figure.*")
 
 
 def _histogram(grain: DataFrame, maxbins: int) -> DataFrame:
-    values = grain.where(F.col("totalprice").isNotNull())
-    bounds = values.agg(F.min("totalprice").alias("mn"), F.max("totalprice").alias("mx")).first()
-    if bounds.mn is None:
-        return grain.sparkSession.createDataFrame([], "bin_start double, bin_end double, count bigint")
-    layout = bins.layout_for(bounds.mn, bounds.mx, maxbins)
-    counts = values.groupBy(bins.bin_index(F.col("totalprice"), layout).alias("bin")).agg(
-        F.sum("n_rows").alias("count")
-    )
-    return counts.select(
-        bins.bin_start(F.col("bin"), layout).cast("double").alias("bin_start"),
-        bins.bin_end(F.col("bin"), layout).cast("double").alias("bin_end"),
-        "count",
-    )
+    """The histogram section: bins are found from the counts per total."""
+    counts = _same_grain(grain)
+    binned = sales.histogram_of_counts(counts, maxbins)
+    key = F.format_string("%.3f", F.col("bin_start"))
+    figures = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("bin_end", "count")))
+    return binned.select(F.lit("histogram").alias("section"), key.alias("key"), F.inline(figures))
 
 
 def report_sections(rows: DataFrame, maxbins: int = 20, top: int = 10) -> DataFrame:
@@ -110,27 +108,11 @@ def report_sections(rows: DataFrame, maxbins: int = 20, top: int = 10) -> DataFr
     Each section equals its standalone job (``operators.sales``) on the same rows.
     """
     grain = sales_grain(rows)
-    return _union(
-        [
-            stack_section(
-                "summary",
-                _summary(grain),
-                None,
-                ["transactions", "revenue", "mean", "median", "min", "max"],
-            ),
-            stack_section("products", _revenue_by(grain, "product", top), F.col("product"), ["revenue", "transactions"]),
-            stack_section(
-                "payments", _revenue_by(grain, "paymentmethod"), F.col("paymentmethod"), ["revenue", "transactions"]
-            ),
-            stack_section("hours", _ids_by(grain, "hour"), F.col("hour"), ["transactions"]),
-            stack_section(
-                "histogram",
-                _histogram(grain, maxbins),
-                F.format_string("%.3f", F.col("bin_start")),
-                ["bin_end", "count"],
-            ),
-        ]
-    )
+    keys = {"summary": F.lit(None), "products": F.col("product"), "payments": F.col("paymentmethod"), "hours": F.col("hour")}
+    by_key = ("revenue", "transactions")
+    metrics = {"summary": SUMMARY, "products": by_key, "payments": by_key, "hours": ("transactions",)}
+    stacked = _stacked(grain, keys, metrics, "summary", top)
+    return stacked.unionByName(_histogram(grain, maxbins)).select(*STACKED_SCHEMA.fieldNames())
 
 
 def sales_report(
@@ -148,20 +130,18 @@ def sales_report(
 def dashboard_sections(rows: DataFrame) -> DataFrame:
     """The dashboard's KPI, product, payment, hour and weekday tables over one download.
 
-    All come from one pass over the rows (see ``sales_grain``).
+    All come from one pass over the rows (see ``sales_grain``), and nothing is written on the way.
     """
-    grain = sales_grain(rows)
-    return _union(
-        [
-            stack_section("kpis", _summary(grain), None, ["transactions", "revenue", "mean", "median"]),
-            stack_section("products", _revenue_by(grain, "product"), F.col("product"), ["revenue", "transactions"]),
-            stack_section(
-                "payments", _revenue_by(grain, "paymentmethod"), F.col("paymentmethod"), ["revenue", "transactions"]
-            ),
-            stack_section("hours", _ids_by(grain, "hour"), F.col("hour"), ["transactions"]),
-            stack_section("weekdays", _ids_by(grain, "day"), F.col("day"), ["transactions"]),
-        ]
-    )
+    keys = {
+        "kpis": F.lit(None),
+        "products": F.col("product"),
+        "payments": F.col("paymentmethod"),
+        "hours": F.col("hour"),
+        "weekdays": F.col("day"),
+    }
+    by_key, by_time = ("revenue", "transactions"), ("transactions",)
+    metrics = {"kpis": SUMMARY[:4], "products": by_key, "payments": by_key, "hours": by_time, "weekdays": by_time}
+    return _stacked(sales_grain(rows), keys, metrics, "kpis", None).select(*STACKED_SCHEMA.fieldNames())
 
 
 def dashboard_tables(

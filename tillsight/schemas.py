@@ -91,9 +91,13 @@ VERSION_LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("rows", T.LongType()),
         T.StructField("logged_at", T.TimestampNTZType()),
+        T.StructField("origin", T.StringType()),
     ]
 )
-"""One row per committed version of a fully refreshed table."""
+"""One row per committed version of a fully refreshed table.
+
+``origin`` names the piece of work a version comes from, where that can be repeated: a replay takes its version again.
+"""
 
 STACKED_SCHEMA = T.StructType(
     [

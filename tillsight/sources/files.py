@@ -7,12 +7,14 @@ their microseconds.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.schemas import same_columns
-from tillsight.sources.fs import has_data_files
+from tillsight.sources.fs import data_files, has_data_files
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 """Zone-less times in CSV: always six fraction digits."""
@@ -129,40 +131,38 @@ def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 # --------------------------------------------------------------------------- manifests
 
 
-def file_listing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """(file, rows, bytes) of every data file under ``path``, computed now.
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """(file, bytes) of every data file under ``path`` as the folder is now; later writes do not change it.
 
-    Rows are counted from the files' own metadata columns.  Local files are named
-    by their plain path, files on other stores by their full URI.  The result is
-    checkpointed, so it records the folder as it is at this moment and later
-    writes do not change it.
+    Only the file system is asked, no file is read.  Local files are named by their plain path, files on other stores
+    by their full URI.
     """
-    if not has_data_files(spark, path):
-        schema = "file string, rows bigint, bytes bigint"
-        return spark.createDataFrame([], schema)
-    listing = (
-        spark.read.format(fmt)
-        .load(path)
-        .select(
-            F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?(?=/)", "").alias("file"),
-            F.col("_metadata.file_size").alias("bytes"),
-        )
-        .groupBy("file", "bytes")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("file", "rows", "bytes")
+    return spark.createDataFrame(
+        [(_shown_name(file), size) for file, size in data_files(spark, path)], "file string, bytes bigint"
     )
-    return listing.checkpoint(eager=True)
+
+
+def _shown_name(uri: str) -> str:
+    return re.sub(r"^file:(//)?(?=/)", "", uri)
 
 
 def load_manifest(
     spark: SparkSession, path: str, before: DataFrame | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Files under ``path`` that are absent from ``before``, with their rows and bytes.
+    """Files under ``path`` that are absent from ``before``, with their rows and bytes; a file without rows has 0.
 
-    ``before`` is a ``file_listing`` taken before the write; without it every file
-    is reported.  Files holding no rows are not listed, since no row names them.
+    ``before`` is a ``file_listing`` taken before the write; without it every file is reported.  Only the new files are
+    opened, and for Parquet only their footers, since a count needs no column.
     """
-    after = file_listing(spark, path, fmt)
-    if before is None:
-        return after
-    return after.join(before.select("file"), "file", "left_anti")
+    listing = file_listing(spark, path)
+    new = listing if before is None else listing.join(before.select("file"), "file", "left_anti")
+    names = [row.file for row in new.collect()]
+    if not names:
+        return spark.createDataFrame([], "file string, rows bigint, bytes bigint")
+    held = (
+        spark.read.format(fmt)
+        .load(names)
+        .groupBy(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?(?=/)", "").alias("file"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return new.join(held, "file", "left").select("file", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "bytes")

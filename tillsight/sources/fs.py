@@ -6,6 +6,8 @@ write to (local disk, HDFS, object stores), not only the driver's own disk.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 #: Streams pass over files that are this much older than the newest one seen; late files must load too.
@@ -31,17 +33,20 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a file, or a folder holding at least one visible data file."""
+    return next(data_files(spark, path), None) is not None
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """(URI, bytes) of the visible files at or under ``path``; none if nothing is there."""
     fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return False
-    if fs.getFileStatus(p).isFile():
-        return True
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
+    if fs.exists(p):
+        root = fs.makeQualified(p).toString()
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            name = status.getPath().toString()
+            if not any(part.startswith(("_", ".")) for part in name[len(root) :].split("/")):
+                yield name, status.getLen()
 
 
 def visible_children(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:

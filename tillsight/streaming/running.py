@@ -82,11 +82,15 @@ def publish_complete(
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode, publishing each epoch as a version.
 
-    With ``available_now`` the query processes every file present and stops.
+    An epoch that is replayed after a failure takes its version again.  The epochs of another checkpoint count anew, but
+    their results are newer, so they get versions of their own.  With ``available_now`` the query processes every file
+    present and stops.
     """
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        write_version(batch.sparkSession, batch, result_root, table, version=epoch_id + 1)
+        spark = batch.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")  # kept in the checkpoint
+        write_version(spark, batch, result_root, table, origin=f"{query_id}/{epoch_id}")
 
     writer = (
         aggregate.writeStream.outputMode("complete")
