@@ -17,10 +17,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: 48 bands of 6 coordinates miss a pair of similarity 0.75 once in 10,000.
 BANDS, ROWS = 48, 6
-#: Two bits of each coordinate, in 64-bit words.  Pairs of similarity 0.75 differ in 54 of 288
-#: coordinates' bits on average, with a deviation of 6.6.  At this limit one such pair in 1,000 is
-#: passed over, and of those with a similarity of 0.8 one in 4 million.
-SKETCH_WORDS, SKETCH_LIMIT = BANDS * ROWS // 32, 75
+#: Four bits of each coordinate, in 64-bit words.  Pairs of similarity 0.75 differ in 67.5 of 288
+#: coordinates' bits on average, with a deviation of 7.2.  At this limit one such pair in 1,000 is
+#: passed over, and of those with a similarity of 0.8 one in 8 million.
+SKETCH_WORDS, SKETCH_LIMIT = BANDS * ROWS // 16, 90
 
 _SHIFT = np.uint32(15)
 _FIRST, _SECOND = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
@@ -45,7 +45,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 _PROFILE = "id long, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
-_TWOS = np.arange(0, 64, 2, dtype=np.uint64)
+_FOURS = np.arange(0, 64, 4, dtype=np.uint64)
 _FOLD = mixed(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -60,7 +60,7 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             least = signature(found)
             bands = mixed((least.reshape(BANDS, ROWS) * _FOLD).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            bits = ((least.reshape(-1, 32) & 3).astype(np.uint64) << _TWOS).sum(axis=1, dtype=np.uint64)
+            bits = ((least.reshape(-1, 16) & 15).astype(np.uint64) << _FOURS).sum(axis=1, dtype=np.uint64)
             low, high = mixed(found).sum(dtype=np.uint64), mixed(found ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64)
             rows.append((len(found), low.view(np.int64), high.view(np.int64), bands.view(np.int64), bits.view(np.int64)))
         n, low, high, bands, sketch = zip(*rows, strict=True)
@@ -87,11 +87,12 @@ def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _alike(x: str, y: str) -> Column:
-    """Whether two sketches differ in few coordinates: a coordinate differs if one of its two bits does."""
+    """Whether two sketches differ in few coordinates: a coordinate differs if one of its four bits does."""
     differ = F.lit(0)
     for i in range(SKETCH_WORDS):
         bits = F.col(f"{x}.s{i}").bitwiseXOR(F.col(f"{y}.s{i}"))
-        differ += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+        halves = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        differ += F.bit_count(halves.bitwiseOR(F.shiftrightunsigned(halves, 2)).bitwiseAND(F.lit(0x1111111111111111)))
     return differ <= SKETCH_LIMIT
 
 
