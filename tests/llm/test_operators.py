@@ -56,6 +56,18 @@ def test_quality_keeps_good_documents_it_has_not_seen(spark):
     assert quality.resample(docs, labels.limit(0)).where("kept").count() == 400
 
 
+def test_quality_keeps_all_where_labels_tell_nothing(spark):
+    draw = random.Random(9)
+    docs = docs_of(spark, [prose(draw, 40) for _ in range(6)] + [None, "", "long " * 100_000])
+
+    def kept(docs, labels):
+        return quality.resample(docs, spark.createDataFrame(labels, "doc_id long, quality int")).where("kept").count()
+
+    assert kept(docs.limit(0), [(i, i % 2) for i in range(6)]) == 0
+    assert kept(docs, [(i, i % 2) for i in range(1000, 1100)]) == 9
+    assert kept(docs, [(3, 1)]) == kept(docs, [(i, 1) for i in range(6)]) == 9
+
+
 def test_mixture_meets_weights_and_reads_every_document(spark):
     draw = random.Random(3)
     sources = ["big"] * 600 + ["small"] * 100 + [None] * 50
@@ -182,3 +194,12 @@ def test_near_vectors_equal_a_full_comparison(spark):
     assert all(found[i].n_links <= links[i].sum() for i in range(len(rows)))
     assert all(found[i].component_id == 0 for i in np.flatnonzero(links[0]))
     assert all((found[5000 + i].n_links, found[5000 + i].component_id) == (0, 5000 + i) for i in range(6))
+
+
+def test_vectors_of_any_magnitude_link_by_their_angle(spark):
+    tilted, even = np.array([100.0, 1, 1, 1]), np.ones(4)
+    rows = [tilted, 1e-200 * even, 1e200 * even, 1e-310 * even, 1e300 * tilted, np.array([0.0, 0, 1, -1])]
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, links int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(frame).collect()}
+    assert found == {0: (1, 0), 1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 0), 5: (0, 5)}
+    assert near_vectors.near_vectors(frame.limit(0)).collect() == []

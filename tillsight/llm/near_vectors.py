@@ -167,10 +167,25 @@ def descend(graph: Graph, queries: np.ndarray, lowest: int = 0) -> np.ndarray:
     return entry
 
 
-def find_links(graph: Graph, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) for all found pairs with a cosine of at least ``COSINE`` in double precision."""
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    exact = (queries[audited] @ graph.vectors.T >= COSINE).sum()
+def _changed_copies(vectors: np.ndarray) -> np.ndarray:
+    """Some of the vectors, each turned a little: queries that are known to have a neighbour."""
+    some = vectors[np.linspace(0, len(vectors) - 1, min(AUDITED, len(vectors))).astype(int)]
+    turned = some + np.random.default_rng(1).standard_normal(some.shape).astype(np.float32) * np.float32(0.2 / np.sqrt(some.shape[1]))
+    return turned / np.linalg.norm(turned, axis=1, keepdims=True)
+
+
+def find_links(graph: Graph, queries: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) for all found pairs with a cosine of at least ``COSINE`` in double precision.
+
+    The beam widens until the search finds nearly all true links of some of the queries, and of changed copies of the
+    graph's vectors, since the queries may have no link at all.  With ``own`` the queries are the graph's own vectors in
+    their order; that each finds itself then counts for nothing.
+    """
+    asked = len(queries)
+    audited = np.linspace(0, asked - 1, min(AUDITED, asked)).astype(int)
+    queries = np.concatenate([queries, _changed_copies(graph.vectors)])
+    audited = np.concatenate([audited, np.arange(asked, len(queries))])
+    exact = (queries[audited] @ graph.vectors.T >= COSINE).sum() - own * (audited < asked).sum()
     entry, beam = descend(graph, queries, 1), 16
     while True:
         left, width, pairs = np.arange(len(queries)), beam, []
@@ -182,8 +197,9 @@ def find_links(graph: Graph, queries: np.ndarray) -> tuple[np.ndarray, np.ndarra
             pairs.append((left[row], found[row, place]))
             left, width = left[full], width * 4
         query, vector = (np.concatenate(x) for x in zip(*pairs, strict=True))
-        if beam >= len(graph.ids) or np.isin(query, audited).sum() >= RECALL * exact:
-            return query, vector
+        itself = own & (query == vector)
+        if beam >= len(graph.ids) or (np.isin(query, audited) & ~itself).sum() >= RECALL * exact:
+            return query[query < asked], vector[query < asked]
         beam *= 4
 
 
@@ -202,6 +218,7 @@ def _labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 def _build(table: pa.Table) -> pa.Table:
     table = table.take(pa.array(np.random.default_rng(0).permutation(table.num_rows)))
     raw = np.stack(table.column("embedding").to_pylist()).astype(np.float64)
+    raw /= np.abs(raw).max(axis=1, keepdims=True)  # very large or small components have no square
     vectors = raw / np.linalg.norm(raw, axis=1, keepdims=True)
     graph = build_graph(table.column("first").to_numpy(), table.column("copies").to_numpy(), vectors.astype(np.float32))
     own = [graph.ids, graph.copies, vectors]
@@ -212,7 +229,7 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             graph, theirs, (ids, copies, vectors) = (pickle.loads(batch.column(c)[i].as_py()) for c in ("graph", "theirs", "exact"))
-            query, vector = find_links(graph, vectors.astype(np.float32))
+            query, vector = find_links(graph, vectors.astype(np.float32), np.array_equal(ids, graph.ids))
             cosine = np.concatenate([np.einsum("qd,qd->q", vectors[query[j : j + 65536]], theirs[2][vector[j : j + 65536]]) for j in range(0, len(query), 65536)] or [np.empty(0)])
             true = (cosine >= COSINE) & (ids[query] != graph.ids[vector])
             query, vector = query[true], vector[true]

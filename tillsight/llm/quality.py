@@ -85,8 +85,9 @@ def resample(docs: DataFrame, labels: DataFrame, keep: int | None = None, seed:
     ``labels`` has ``doc_id`` and ``quality`` (1 for good).  ``keep`` is the number of documents to draw.
     Without it, as many are drawn as reach the log importance that best tells good labelled documents from
     others.  Null and empty texts have a log importance of 0.  Documents that tie with the last one drawn are
-    kept too.  Without any good label nothing can be judged, and everything is kept.  Existing columns of
-    the two names are replaced.
+    kept too.  Without a good document to learn from nothing can be judged, and everything is kept; so it is where
+    ``keep`` is not given and the labels not learnt from do not hold both good and other documents.  An empty table gives
+    no rows.  Existing columns of the two names are replaced.
 
     Both models count whole texts; the model of all documents covers every row.  At most ``LABELLED_ROWS``
     labels, chosen by hash, are used, so that they can be sent to all executors.
@@ -97,12 +98,16 @@ def resample(docs: DataFrame, labels: DataFrame, keep: int | None = None, seed:
     spark = docs.sparkSession
     known = F.broadcast(spark.createDataFrame([(r.doc_id, float(r.quality), i % 2) for i, r in enumerate(sample)], "known_id long, known double, held int"))
     texts = docs.select(F.col(id_column).alias("known_id"), F.col("text")).join(known, "known_id", "left")
-    if not any(r.quality > 0 for r in sample[::2]):
+    learnt = F.coalesce((F.col("known") > 0) & (F.col("held") == 0), F.lit(False))
+    if not any(r.quality > 0 for r in sample[::2]) or texts.where(learnt).isEmpty():
         return docs.withColumns({"log_importance": F.lit(0.0), "kept": F.lit(True)})
-    importance = _importance(log_ratios(texts, F.coalesce((F.col("known") > 0) & (F.col("held") == 0), F.lit(False))))
+    importance = _importance(log_ratios(texts, learnt))
     scores = durable(texts.select("known_id", "known", "held", importance("text").alias("score")).withColumn("drawn", _drawn(F.col("score"), F.col("known_id"), seed)))
     if keep is None:
-        keep = scores.where(F.col("score") >= _best_limit(scores.where("held = 1").select("score", "known").toPandas())).count()
+        tested = scores.where("held = 1").select("score", "known").toPandas()
+        if (tested["known"] > 0).nunique() < 2:
+            return docs.withColumns({"log_importance": importance("text"), "kept": F.lit(True)})
+        keep = scores.where(F.col("score") >= _best_limit(tested)).count()
     if keep <= 0:
         return docs.withColumns({"log_importance": importance("text"), "kept": F.lit(False)})
     limit = kth_highest(scores, "drawn", min(keep, scores.count())) if keep < scores.count() else 0
