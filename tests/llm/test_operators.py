@@ -203,3 +203,12 @@ def test_vectors_of_any_magnitude_link_by_their_angle(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(frame).collect()}
     assert found == {0: (1, 0), 1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 0), 5: (0, 5)}
     assert near_vectors.near_vectors(frame.limit(0)).collect() == []
+
+
+def test_repetition_limit_is_met_by_the_smallest_exponent(spark):
+    shares = spark.createDataFrame([(0.7,), (0.25,), (0.05,)], "share double")
+    for repeats in (1.0, 1.5, 2.0, 5.0, 13.9):
+        alpha = mixing.temperature(shares, repeats=repeats)
+        assert (0.7 / 0.05) ** (1 - alpha) == pytest.approx(repeats)
+    assert mixing.temperature(shares, repeats=14.1) == 0.0
+    assert mixing.temperature(shares.limit(1), repeats=2.0) == 1.0

@@ -9,6 +9,7 @@ budget: as many whole passes as fit, each in an order of its own, and a last pas
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ def _between(low: float, high: float) -> list[float]:
     return [low + (high - low) * i / PROBES for i in range(PROBES + 1)]
 
 
+def _bisect(meets: Callable[[float], bool]) -> float:
+    """The smallest exponent from 0 to 1 that ``meets`` a limit, where all larger ones do too, as 1 does."""
+    if meets(0.0):
+        return 0.0
+    low, high = 0.0, 1.0
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (low, middle) if meets(middle) else (middle, high)
+    return high
+
+
 def temperature(shares: DataFrame, *, entropy: float | None = None, repeats: float | None = None) -> float:
     """The exponent that meets the target; ``shares`` has one positive ``share`` per source.
 
@@ -38,7 +49,9 @@ def temperature(shares: DataFrame, *, entropy: float | None = None, repeats: flo
     if repeats is not None:
         low, high = shares.agg(F.min("share"), F.max("share")).first()
         spread = math.log(high / low) if low else 0.0
-        return max(0.0, 1 - math.log(max(1.0, repeats)) / spread) if spread else 1.0
+        if not spread:
+            return 1.0
+        return _bisect(lambda alpha: (1 - alpha) * spread <= math.log(max(1.0, repeats)))
     low, high = 0.0, 1.0
     for _ in range(NARROWINGS):
         probes = _between(low, high)
