@@ -16,7 +16,8 @@ JOBS = [
     "snapshot_labels", "payment_share_fixed_denominator", "read_snapshot", "read_latest_snapshot",
     "stamp_snapshot", "load_or_ingest", "high_watermark", "incremental_extract", "next_download_id",
     "latest_download_id", "franchise_scorecard", "revenue_cube", "customer_retention",
-    "clean_transactions", "forecast_store_revenue",
+    "clean_transactions", "forecast_store_revenue", "predict_returning_customers", "buying_rules", "card_alerts",
+    "missing_references", "search_reviews", "refreshed_chunks", "sale_history",
 ]
 
 

@@ -12,8 +12,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import cleaning, forecast, generate, sales, scorecards
-from tillsight.plans import replication, reports
+from tillsight.operators import cards, cleaning, customers, forecast, generate, references, reviews, sales, scorecards
+from tillsight.plans import history, replication, reports
 from tillsight.plans import snapshots as snap
 from tillsight.sources.tables import read_table, table_path
 
@@ -62,6 +62,37 @@ def forecast_store_revenue(
     )
 
 
+def predict_returning_customers(
+    spark: SparkSession, folder: str, start: str = "2024-01-01", until: str = "2025-06-03", days: int = 28
+) -> DataFrame:
+    return customers.predict_returning_customers(
+        _tx(spark, folder), _dt.date.fromisoformat(start), _dt.date.fromisoformat(until), days
+    )
+
+
+def buying_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.buying_rules(_tx(spark, folder))
+
+
+def card_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return cards.card_alerts(_tx(spark, folder), read_table(spark, folder, "sales_franchises"))
+
+
+def missing_references(spark: SparkSession, folder: str) -> DataFrame:
+    names = {name for table, _, target in references.LINKS for name in (table, target)}
+    return references.missing_references({name: read_table(spark, folder, name) for name in names})
+
+
+def search_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.search_reviews(_tx(spark, folder), read_table(spark, folder, "media_gold_reviews_chunked"))
+
+
+def refreshed_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunk table as it should be; publish it with ``replication.full_refresh``."""
+    chunks = read_table(spark, folder, "media_gold_reviews_chunked")
+    return reviews.refreshed_chunks(read_table(spark, folder, "media_customer_reviews"), chunks)
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sales.table_row_counts(
         {name: read_table(spark, folder, name) for name in sales.SOURCE_TABLES}
@@ -174,6 +205,10 @@ def compare_snapshots(spark: SparkSession, folder: str, first: int = 1, second:
     return snap.compare_snapshots(spark, given_store(folder), first, second)
 
 
+def sale_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.sale_history(spark, given_store(folder))
+
+
 def latest_revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return sales.revenue_and_rows_by_product(snap.read_latest_snapshot(spark, given_store(folder)))
 
