@@ -6,14 +6,16 @@ logistic(score - threshold k): all thresholds share one set of word weights, and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.durable import durable
 from tillsight.llm.words import Words, distinct_pairs, hashes_of, rows_of, text_slices, words_of
 
 #: At most this many graded documents, chosen by hash, are used for fitting.
@@ -61,17 +63,52 @@ def _held(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct_pairs(*_features(words_of(texts)))[:2]
 
 
-def fit(texts: pa.Array, grades: np.ndarray) -> OrdinalModel:
-    """Fit word weights and thresholds to graded texts by penalised maximum likelihood."""
-    row, word = _held(texts)
-    known, feature, documents = np.unique(word, return_inverse=True, return_counts=True)
-    centred = grades - grades.mean()
-    deviation = np.sqrt(np.maximum(documents * centred.var() * (1 - documents / len(grades)), 1e-12))
-    z = np.bincount(feature, centred[row], len(known)) / deviation
-    chosen = (documents >= LEAST_DOCUMENTS) & (np.abs(z) >= LEAST_Z)
-    place = np.cumsum(chosen) - 1
-    use = chosen[feature]
-    row, feature, known = row[use], place[feature[use]], known[chosen]
+def _tallied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct feature of a slice of graded texts, with its number of texts and the sum of their grades."""
+    for batch in text_slices(batches):
+        row, found = _held(batch.column("text"))
+        features, place, documents = np.unique(found, return_inverse=True, return_counts=True)
+        grades = np.bincount(place, batch.column("grade").to_numpy()[row], len(features))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (features.view(np.int64), documents, grades)], ["feature", "documents", "grades"])
+
+
+def telling_features(taught: DataFrame) -> np.ndarray:
+    """The features that tell something about the ``grade`` of a ``text``, in rising order.
+
+    They are counted and judged on the executors; only those few that pass reach the driver.
+    """
+    total, mean, variance = taught.agg(F.count("*"), F.coalesce(F.avg("grade"), F.lit(0.0)), F.coalesce(F.var_pop("grade"), F.lit(0.0))).first()
+    counted = taught.mapInArrow(_tallied, "feature long, documents long, grades double")
+    counted = counted.groupBy("feature").agg(F.sum("documents").alias("documents"), F.sum("grades").alias("grades"))
+    spread = F.col("documents") * variance * (1 - F.col("documents") / max(1, total))
+    z = (F.col("grades") - F.col("documents") * mean) / F.sqrt(F.greatest(spread, F.lit(1e-12)))
+    chosen = counted.where((F.col("documents") >= LEAST_DOCUMENTS) & (F.abs(z) >= LEAST_Z)).select("feature").toArrow()
+    return np.sort(chosen.column("feature").to_numpy().view(np.uint64))
+
+
+def _places(known: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each graded text, the places in ``known`` of the features that it holds."""
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            row, found = _held(batch.column("text"))
+            place = np.searchsorted(known, found)
+            hit = np.append(known, np.uint64(0))[place] == found
+            hit &= place < len(known)
+            bounds = np.searchsorted(row[hit], np.arange(batch.num_rows + 1)).astype(np.int32)
+            held = pa.ListArray.from_arrays(pa.array(bounds), pa.array(place[hit].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("grade"), held], ["grade", "held"])
+
+    return places
+
+
+def fit(taught: DataFrame) -> OrdinalModel:
+    """Fit word weights and thresholds to texts with a ``grade`` by penalised maximum likelihood."""
+    known = telling_features(taught)
+    rows = taught.mapInArrow(_places(known), "grade int, held array<int>").toArrow()
+    grades, held = rows.column("grade").to_numpy(), rows.column("held").combine_chunks()
+    row = np.repeat(np.arange(len(grades)), pc.list_value_length(held).to_numpy(zero_copy_only=False))
+    feature = held.flatten().to_numpy()
 
     levels = np.arange(1, int(grades.max(initial=0)) + 1)
     above = np.clip([(grades >= k).mean() for k in levels], 1e-6, 1 - 1e-6)
@@ -130,14 +167,14 @@ def with_severity(docs: DataFrame, graded: DataFrame, id_column: str = "doc_id",
     """Add ``severity``, the expected grade of each text, learnt from the documents that have a grade.
 
     ``graded`` has ``doc_id`` and ``grade``; rows where either is null teach nothing, and of several grades of
-    one document the highest counts.  Null and empty texts get the severity of a text without any telling word.
-    Without graded documents, or if all have grade 0, every severity is 0.  An existing column ``severity`` is
-    replaced.  At most ``GRADED_ROWS`` graded documents are used for fitting; all documents are scored, in full.
+    one document the highest counts.  A repeated document teaches once per row, and its rows get the same severity.
+    Null and empty texts get the severity of a text without any telling word.  Without graded documents, or if all
+    have grade 0, every severity is 0.  An existing column ``severity`` is replaced.  At most ``GRADED_ROWS`` graded documents are used for fitting; all documents are scored, in full.
     """
     clean = graded.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     sample = clean.orderBy(F.xxhash64("doc_id"), "doc_id").limit(GRADED_ROWS)
-    taught = docs.select(F.col(id_column).alias("doc_id"), _plain(text_column).alias("text")).join(F.broadcast(sample), "doc_id")
+    taught = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "doc_id")
     # Distinct words are enough, and far shorter than texts with many repeats.
-    rows = taught.select("grade", F.array_join(F.array_distinct(F.split("text", r"\s+")), " ").alias("text")).toArrow()
-    model = fit(rows.column("text").combine_chunks(), rows.column("grade").to_numpy())
+    words = F.array_join(F.array_distinct(F.split(_plain("text"), r"\s+")), " ")
+    model = fit(durable(taught.select("grade", words.alias("text"))))
     return docs.withColumn("severity", _severity(model)(_plain(text_column)))
