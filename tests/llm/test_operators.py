@@ -196,6 +196,24 @@ def test_near_vectors_equal_a_full_comparison(spark):
     assert all((found[5000 + i].n_links, found[5000 + i].component_id) == (0, 5000 + i) for i in range(6))
 
 
+def test_a_crowd_of_near_vectors_is_counted_in_full(spark):
+    draw = np.random.default_rng(9)
+    crowds = [draw.normal(size=(1, 24)) + draw.normal(size=(n, 24)) * 0.2 for n in (4000, 1500)]
+    rows = np.concatenate([*crowds, draw.normal(size=(500, 24))])
+    rows[-1] = rows[0]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    found = near_vectors.near_vectors(frame).orderBy("vec_id").toPandas()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.95
+    counts = links.sum(axis=1) - 1
+    assert counts.max() > 16 * near_vectors.CROWD and (found["n_links"] <= counts).all()
+    assert found["n_links"].sum() >= 0.99 * counts.sum()
+    reached = links[0]
+    while (more := links[reached].any(axis=0)).sum() > reached.sum():
+        reached = more
+    assert (found["component_id"][reached] == 0).mean() > 0.999 and (found["component_id"][~reached] != 0).all()
+
+
 def test_vectors_of_any_magnitude_link_by_their_angle(spark):
     tilted, even = np.array([100.0, 1, 1, 1]), np.ones(4)
     rows = [tilted, 1e-200 * even, 1e200 * even, 1e-310 * even, 1e300 * tilted, np.array([0.0, 0, 1, -1])]

@@ -3,7 +3,8 @@
 Vectors are dealt to shards of limited size.  Each shard gets a hierarchical graph: every layer links near
 vectors, higher layers hold ever fewer of them, and a search descends from the sparsest.  All vectors then search
 all shards.  A search follows a beam of the best vectors met so far; beams are widened while they are
-full of links, and until a sample of the searches finds nearly all links that a full comparison finds.
+full of links, and until a sample of the searches finds nearly all links that a full comparison finds.  Vectors that
+even a wide beam shows amid a crowd have their links counted in blocks.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ WIDTH, THINNING = 24, 8
 BUILD_BEAM, BATCH = 48, 1024
 #: So many searches of each block are audited, and must find this share of their links.
 AUDITED, RECALL = 256, 0.99
-_VISITED_BYTES = 64 << 20
+#: A vector with more links than this in one shard is in a crowd.
+CROWD = 64
+_VISITED_BYTES, _BLOCK = 64 << 20, 1 << 22
 
 
 class Graph(NamedTuple):
@@ -174,8 +177,9 @@ def _changed_copies(vectors: np.ndarray) -> np.ndarray:
     return turned / np.linalg.norm(turned, axis=1, keepdims=True)
 
 
-def find_links(graph: Graph, queries: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) for all found pairs with a cosine of at least ``COSINE`` in double precision.
+def find_links(graph: Graph, queries: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, vector) for all found pairs with a cosine of at least ``COSINE`` in double precision; and the queries in a
+    crowd, whose beam of ``CROWD`` vectors is still full of links.  Those have no pairs here: see ``_count_crowd``.
 
     The beam widens until the search finds nearly all true links of some of the queries, and of changed copies of the
     graph's vectors, since the queries may have no link at all.  With ``own`` the queries are the graph's own vectors in
@@ -185,11 +189,11 @@ def find_links(graph: Graph, queries: np.ndarray, own: bool = False) -> tuple[np
     audited = np.linspace(0, asked - 1, min(AUDITED, asked)).astype(int)
     queries = np.concatenate([queries, _changed_copies(graph.vectors)])
     audited = np.concatenate([audited, np.arange(asked, len(queries))])
-    exact = (queries[audited] @ graph.vectors.T >= COSINE).sum() - own * (audited < asked).sum()
+    exact = (queries[audited] @ graph.vectors.T >= COSINE).sum(axis=1) - own * (audited < asked)
     entry, beam = descend(graph, queries, 1), 16
     while True:
         left, width, pairs = np.arange(len(queries)), beam, []
-        while len(left):
+        while len(left) and width <= max(beam, CROWD):
             width = min(width, len(graph.ids))
             found, near = beam_search(graph.vectors, graph.layers[0], queries[left], entry[left], width)
             full = (near.min(axis=1) >= COSINE - 1e-5) & (width < len(graph.ids))
@@ -198,8 +202,8 @@ def find_links(graph: Graph, queries: np.ndarray, own: bool = False) -> tuple[np
             left, width = left[full], width * 4
         query, vector = (np.concatenate(x) for x in zip(*pairs, strict=True))
         itself = own & (query == vector)
-        if beam >= len(graph.ids) or (np.isin(query, audited) & ~itself).sum() >= RECALL * exact:
-            return query[query < asked], vector[query < asked]
+        if beam >= len(graph.ids) or (np.isin(query, audited) & ~itself).sum() >= RECALL * exact[~np.isin(audited, left)].sum():
+            return query[query < asked], vector[query < asked], left[left < asked]
         beam *= 4
 
 
@@ -215,6 +219,26 @@ def _labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             return label
 
 
+def _count_crowd(crowd: np.ndarray, vectors: np.ndarray, others: np.ndarray, copies: np.ndarray, same: np.ndarray, label: np.ndarray, own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of links of each query of a crowd, and the labels after joining what they link.
+
+    The queries are held against the whole shard block by block, so that no list of all their links ever exists: links are
+    counted, and only those between places that still have different labels are looked at one by one.
+    ``same`` is the place of each query itself among the others, or -1; ``own`` and ``theirs`` are places in ``label``.
+    """
+    counts, step = np.zeros(len(crowd), np.int64), max(1, _BLOCK // len(others))
+    for i in range(0, len(crowd), step):
+        rows = crowd[i : i + step]
+        close = vectors[rows] @ others.T >= COSINE
+        found = np.flatnonzero(same[rows] >= 0)
+        close[found, same[rows[found]]] = False
+        counts[i : i + step] = close @ copies.astype(np.float64)
+        row, other = np.nonzero(close & (label[own[rows]][:, None] != label[theirs]))
+        if len(row):
+            label = _labels(label[own[rows[row]]], label[theirs[other]], len(label))[label]
+    return counts, label
+
+
 def _build(table: pa.Table) -> pa.Table:
     table = table.take(pa.array(np.random.default_rng(0).permutation(table.num_rows)))
     raw = np.stack(table.column("embedding").to_pylist()).astype(np.float64)
@@ -229,7 +253,8 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             graph, theirs, (ids, copies, vectors) = (pickle.loads(batch.column(c)[i].as_py()) for c in ("graph", "theirs", "exact"))
-            query, vector = find_links(graph, vectors.astype(np.float32), np.array_equal(ids, graph.ids))
+            own = np.array_equal(ids, graph.ids)
+            query, vector, crowd = find_links(graph, vectors.astype(np.float32), own)
             cosine = np.concatenate([np.einsum("qd,qd->q", vectors[query[j : j + 65536]], theirs[2][vector[j : j + 65536]]) for j in range(0, len(query), 65536)] or [np.empty(0)])
             true = (cosine >= COSINE) & (ids[query] != graph.ids[vector])
             query, vector = query[true], vector[true]
@@ -237,8 +262,11 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.argsort(names, kind="stable")
             place = np.empty(len(names), np.int64)
             place[order] = np.arange(len(names))
-            root = names[order][_labels(place[query], place[vector + len(ids)], len(names))][place]
+            label = _labels(place[query], place[vector + len(ids)], len(names))
             links = np.concatenate([np.bincount(query, graph.copies[vector], len(ids)).astype(np.int64), np.zeros(len(graph.ids), np.int64)])
+            same = np.arange(len(ids)) if own else np.full(len(ids), -1)
+            links[crowd], label = _count_crowd(crowd, vectors, theirs[2], graph.copies, same, label, place[: len(ids)], place[len(ids) :])
+            root = names[order][label][place]
             told = (links > 0) | (root != names)
             yield pa.RecordBatch.from_arrays([pa.array(names[told]), pa.array(root[told]), pa.array(links[told])], ["first", "root", "links"])
 
