@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +215,25 @@ def test_a_crowd_of_near_vectors_is_counted_in_full(spark):
     assert (found["component_id"][reached] == 0).mean() > 0.999 and (found["component_id"][~reached] != 0).all()
 
 
+def test_vectors_pass_a_graph_in_batches_and_it_holds_each_of_its_own_once():
+    draw = np.random.default_rng(10)
+    rows = draw.normal(size=(900, 16)).astype(np.float32)
+    rows[450:650] = rows[:200] + draw.normal(size=(200, 16)) * 0.02
+    lists = pa.array(rows.tolist(), pa.list_(pa.float32()))
+    ids, ones = pa.array(np.arange(900)), pa.array(np.ones(900, np.int64))
+    table = pa.table({"first": ids, "copies": ones, "embedding": lists, "size": ones, "shard": ones, "parts": ones})
+    graphs = [near_vectors._build(table.slice(i, 450))["graph"][0].as_py() for i in (0, 450)]
+    assert all(len(graph) < 450 * (4 * 16 + 6 * near_vectors.WIDTH + 16) + 2000 for graph in graphs)
+    batches = []
+    for graph in graphs:
+        batches.append(pa.record_batch({"graph": pa.array([graph], pa.binary()), "first": pa.array([None], pa.int64()), "embedding": pa.array([None], lists.type)}))
+        batches += [pa.record_batch({"graph": pa.nulls(300, pa.binary()), "first": ids[i : i + 300], "embedding": lists[i : i + 300]}) for i in (0, 300, 600)]
+    found = pa.Table.from_batches(near_vectors._search(batches)).to_pandas().groupby("first")["links"].sum().reindex(range(900), fill_value=0)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() > 300
+
+
 def test_vectors_of_any_magnitude_link_by_their_angle(spark):
     tilted, even = np.array([100.0, 1, 1, 1]), np.ones(4)
     rows = [tilted, 1e-200 * even, 1e200 * even, 1e-310 * even, 1e300 * tilted, np.array([0.0, 0, 1, -1])]
