@@ -73,8 +73,8 @@ def test_running_aggregates_equal_the_batch_jobs_across_a_restart(spark, work):
 
 
 def test_results_of_a_new_checkpoint_become_current(spark, work):
-    fx.transactions(spark, fx.HAND_ROWS[:3]).write.parquet(f"{work}/landing/a")
-    fx.transactions(spark, fx.HAND_ROWS[3:5]).write.parquet(f"{work}/landing/b")
+    fx.transactions(spark, fx.HAND_ROWS[:3]).coalesce(1).write.parquet(f"{work}/landing/a")
+    fx.transactions(spark, fx.HAND_ROWS[3:5]).coalesce(1).write.parquet(f"{work}/landing/b")
 
     def publish(checkpoint):
         stream = running.transaction_stream(spark, f"{work}/landing/*", max_files_per_trigger=1)
@@ -82,7 +82,7 @@ def test_results_of_a_new_checkpoint_become_current(spark, work):
         return sum(r["count"] for r in running.read_published(spark, f"{work}/out", "t").collect())
 
     assert publish("first") == 5
-    fx.transactions(spark, fx.HAND_ROWS[5:]).write.parquet(f"{work}/landing/c")
+    fx.transactions(spark, fx.HAND_ROWS[5:]).coalesce(1).write.parquet(f"{work}/landing/c")
     assert publish("second") == 6
     versions = replication.logged_versions(spark, f"{work}/out", "t")
     assert versions == [1, 2, 3, 4, 5]
