@@ -125,6 +125,38 @@ def test_lines_with_one_changed_word_share_a_group(spark):
     assert len(near) > 100 and np.mean(near) > 0.98
 
 
+def edits_between(x, y):
+    last = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        row = [i]
+        for j, b in enumerate(y, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+        last = row
+    return last[-1]
+
+
+def test_pairs_of_lines_are_cut_short_without_losing_a_link():
+    draw, pairs = random.Random(3), [("same line", "same line"), ("", "x")]
+    for _ in range(300):
+        x = draw.choices("abé ç漢de", k=draw.randint(10, 90))
+        y = [c if draw.random() > 0.09 else draw.choice(["", "z", "é漢"]) for c in x]
+        pairs += [("".join(x), "".join(y)), ("".join(x), "".join(draw.sample(x, len(x))))]
+    ids = pa.array(range(len(pairs)))
+    batch = pa.RecordBatch.from_arrays([ids, ids, *(pa.array(side) for side in zip(*pairs))], ["a", "b", "x", "y"])
+    left = [r for part in fuzzy_lines._comparable([batch]) for r in part.to_pylist()]
+    alike = {i for i, (x, y) in enumerate(pairs) if edits_between(x, y) <= max(len(x), len(y)) // 10}
+    assert {r["a"] for r in left if edits_between(r["x"], r["y"]) <= r["most"]} == alike and len(alike) > 50
+    assert len(left) < len(pairs) * 3 / 4
+    assert all(not r["x"] or not r["y"] or r["x"][0] != r["y"][0] for r in left)
+
+
+def test_a_repeated_line_has_few_keys_and_has_them_once():
+    text = prose(random.Random(5), 80)
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([f"{text}\n{text}", text])], ["doc_id", "text"])
+    keys = [len(r["keys"]) for part in fuzzy_lines._facts([batch]) for r in part.to_pylist()]
+    assert keys == [fuzzy_lines.RUN_KEYS, 0, 0] and fuzzy_lines.RUN_KEYS <= 10
+
+
 def test_language_scores_count_exactly_and_know_repeated_passages(spark):
     draw = random.Random(6)
     passage = prose(draw, 30, "p")
