@@ -65,6 +65,18 @@ def test_lines_of_the_site_go_where_no_markup_tells(spark):
     assert found[56] == found[57] == "same\ntext"
 
 
+def test_shared_menus_go_from_marked_articles_but_prose_and_copies_stay(spark):
+    menu = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
+
+    def page(i):
+        return f"<article><h1>Story {i}</h1>{menu}<p>Noted.<p>See <a href='/'>Home</a><p><a href='/{i}'>Part {i}</a></article>"
+
+    rows = [(i, f"http://m.example/{i}", page(i)) for i in range(4)] + [(i, f"http://copies.example/{i}", page(9)) for i in (8, 9)]
+    found = texts(spark, rows)
+    assert all(found[i] == f"Story {i}\nNoted.\nSee Home\nPart {i}" for i in range(4))
+    assert found[8] == found[9] == "Story 9\nHome\nNews\nNoted.\nSee Home\nPart 9"
+
+
 def test_repeated_rows_return_and_no_pages_give_none(spark):
     pages = spark.createDataFrame([(1, "http://h.example/a", "<p>x")] * 3, "page_id long, url string, html string")
     assert [(r.page_id, r.text, r.n_chars) for r in main_text(pages).collect()] == [(1, "x", 1)] * 3
