@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,17 @@ def test_language_scores_learn_a_rare_passage_of_a_large_corpus(spark, monkeypat
     assert {i: pytest.approx(x) for i, x in score().items()} == found
 
 
+def test_runs_are_sent_in_a_row_for_each_range_and_counted_exactly():
+    draw = random.Random(10)
+    texts = [prose(draw, 400) for _ in range(40)]
+    count = suffix_tree._followers(2, np.full(1 << 21, 2**64 - 1, np.uint64), parts=4)
+    sent = [x for i in (0, 20) for x in count([pa.record_batch({"text": texts[i : i + 20], "training": [True] * 20})])]
+    assert [x.num_rows for x in sent] == [4, 4]
+    ranges = [suffix_tree._frequent(pa.Table.from_batches(sent).filter(pc.field("part") == i)) for i in range(4)]
+    runs = Counter(x for t in texts for words in [[0, *t.split(), 1]] for x in zip(words, words[1:], strict=False))
+    assert sorted(n for t in ranges for n in t["times"].to_pylist()) == sorted(n for n in runs.values() if n >= suffix_tree.LEAST)
+
+
 def test_archives_round_trip(spark, work):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, None), (3, "u", "<p>é</p>"), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n" * 9), (6, "u", "y" * 300_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
