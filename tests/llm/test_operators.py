@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.llm import decontaminate, fuzzy_lines, mixing, near_vectors, quality, sharding, suffix_tree, toxicity, warc
+from tillsight.llm.durable import durable, release
 
 DOCS = "doc_id long, text string, source string, kept int, leaks int, shard int"
 
@@ -196,6 +198,21 @@ def test_runs_are_sent_in_a_row_for_each_range_and_counted_exactly():
     assert sorted(n for t in ranges for n in t["times"].to_pylist()) == sorted(n for n in runs.values() if n >= suffix_tree.LEAST)
 
 
+def test_files_of_frames_that_are_gone_are_freed(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {x for x in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in x}
+    before = files()
+    durable(spark.range(1000).groupBy(F.col("id") % 7).count())
+    made = files() - before
+    assert made
+    until = time.time() + 60
+    while made & files() and time.time() < until:
+        spark.range(1).count()  # Spark's threads hold on to the last job until the next one
+        release(spark)
+        time.sleep(0.2)
+    assert not made & files()
+
+
 def test_archives_round_trip(spark, work):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, None), (3, "u", "<p>é</p>"), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n" * 9), (6, "u", "y" * 300_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
